@@ -138,11 +138,12 @@ def interannual_stability(fd: DataFrame) -> DataFrame:
 
 
 def temp_precip_correlation(fd: DataFrame) -> DataFrame:
-    """Pearson r of daily temperature and precipitation per city; NULL for n < 2 or no spread."""
-    both = fd.filter(F.col("temperature").isNotNull() & F.col("precipitation").isNotNull())
+    """Pearson r of daily temperature and precipitation per city, over the days having both;
+    NULL for fewer than two such days or no spread.  The regression aggregates skip
+    incomplete pairs themselves, so every city keeps its row."""
     t, p = F.col("temperature"), F.col("precipitation")
-    agg = both.groupBy("ville").agg(
-        F.count(F.lit(1)).alias("n"), F.regr_sxy(p, t).alias("_sxy"),
+    agg = fd.groupBy("ville").agg(
+        F.count_if(t.isNotNull() & p.isNotNull()).alias("n"), F.regr_sxy(p, t).alias("_sxy"),
         F.regr_sxx(p, t).alias("_sxx"), F.regr_syy(p, t).alias("_syy"))
     spread = F.col("_sxx") * F.col("_syy")
     r = F.when((F.col("n") >= 2) & (spread > 0), F.col("_sxy") / F.sqrt(spread))

@@ -25,7 +25,7 @@ def history_as_of_batch(spark: SparkSession, root: str, batch_id: int | None = N
     """
     lines = archive_lines(spark, root)
     if batch_id is None:
-        bounds = lines.agg(((F.min("batch_id") + F.max("batch_id")) / 2).cast("bigint").alias("b"))
+        bounds = lines.agg(F.expr("(min(batch_id) + max(batch_id)) div 2").alias("b"))
         bound = bounds.scalar()
     else:
         bound = F.lit(int(batch_id))
