@@ -14,8 +14,11 @@ from meteoscope.functions import climate_category, epoch_to_utc_date, midrange
 from meteoscope.operators.latest import latest_per_key
 from meteoscope.schemas import DAILY_COLUMNS
 
-_NULL_D = F.lit(None).cast("double")
-_NULL_S = F.lit(None).cast("string")
+
+
+def _null(kind: str):
+    return F.lit(None).cast(kind)
+
 _AS_DOUBLE = ["humidite", "pression", "vent_vitesse", "couverture_nuageuse"]
 
 CONFORMED_CURRENT_COLUMNS = [
@@ -37,7 +40,7 @@ def _current_daily(current: DataFrame) -> DataFrame:
         *[F.col(c).cast("double").alias(c) for c in _AS_DOUBLE],
         F.col("conditions").alias("description"),
         F.col("precipitation").alias("precipitation_current"),
-        _NULL_D.alias("pluie"), _NULL_D.alias("neige"),
+        _null("double").alias("pluie"), _null("double").alias("neige"),
         F.lit("current").alias("source_type"),
         climate_category("temperature").alias("climat_id"),
     )
@@ -53,8 +56,8 @@ def conform_historical(history: DataFrame) -> DataFrame:
     mid = midrange("temp_max", "temp_min")
     return history.select(
         "ville", "date", mid.alias("temperature"), "temp_min", "temp_max",
-        *[_NULL_D.alias(c) for c in _AS_DOUBLE],
-        _NULL_S.alias("description"),
+        *[_null("double").alias(c) for c in _AS_DOUBLE],
+        _null("string").alias("description"),
         F.col("precipitation").alias("precipitation_historical"),
         "pluie", "neige",
         F.lit("historical").alias("source_type"),

@@ -515,3 +515,14 @@ FROM dim_ville d
 LEFT JOIN r_stab s ON d.ville = s.ville LEFT JOIN r_heat h ON d.ville = h.ville
 LEFT JOIN r_trend t ON d.ville = t.ville LEFT JOIN r_amp a ON d.ville = a.ville
 LEFT JOIN rainy r ON d.ville = r.ville LEFT JOIN baseline b ON d.ville = b.ville"""
+
+VALIDATION_REPORT_SQL = _with(*_FD) + """,
+counts AS (
+    SELECT 1 AS pos, 'current_global' AS table_name, count(*) AS row_count FROM current_snap
+    UNION ALL SELECT 2, 'historical_global', count(*) FROM history
+    UNION ALL SELECT 3, 'climate_analysis', count(*) FROM current_snap
+    UNION ALL SELECT 4, 'fact_weather', count(*) FROM unified
+    UNION ALL SELECT 5, 'dim_ville', count(*) FROM dim_ville
+    UNION ALL SELECT 6, 'dim_temps', count(DISTINCT date) FROM unified
+    UNION ALL SELECT 7, 'dim_climat', 5)
+SELECT table_name, row_count, row_count > 0 AS ok FROM counts"""
