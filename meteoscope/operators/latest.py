@@ -25,12 +25,17 @@ def latest_per_key(
     columns: Sequence[str],
     *,
     greatest: bool = True,
+    where: Column | None = None,
 ) -> DataFrame:
     """One row per distinct ``keys`` (NULL forming its own group): the row whose
     ``order`` tuple is greatest (or least with ``greatest=False``), kept whole.
 
     ``order`` items are column names or Columns (for derived ordering values).
-    Returns ``keys + columns``.
+    With ``where``, only rows satisfying it compete, and keys without such a row
+    are dropped.  The condition is applied inside the aggregate rather than as a
+    filter below it, so an expensive expression it depends on (a parsed JSON body,
+    say) is computed once per row instead of being copied into a pushed-down
+    filter.  Returns ``keys + columns``.
     """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     order_names = [f"_o{i}" for i in range(len(order_cols))]
@@ -38,6 +43,10 @@ def latest_per_key(
         *[c.alias(n) for c, n in zip(order_cols, order_names)],
         *[F.col(c).alias(c) for c in columns],
     )
+    if where is not None:
+        packed = F.when(where, packed)
     pick = F.max(packed) if greatest else F.min(packed)
-    return (df.groupBy(*keys).agg(pick.alias(_WINNER))
-            .select(*keys, *[F.col(f"{_WINNER}.{c}").alias(c) for c in columns]))
+    out = df.groupBy(*keys).agg(pick.alias(_WINNER))
+    if where is not None:
+        out = out.filter(F.col(_WINNER).isNotNull())
+    return out.select(*keys, *[F.col(f"{_WINNER}.{c}").alias(c) for c in columns])

@@ -76,4 +76,4 @@ def archive_payload_rejects(spark: SparkSession, root: str) -> DataFrame:
 def archive_payload_history(spark: SparkSession, root: str) -> DataFrame:
     """All accepted archive responses upserted per (ville, date), the latest fetch winning."""
     parsed = _archive_parsed(spark, root)
-    return payloads.archive_upsert(payloads.archive_days(parsed.filter("reason IS NULL")))
+    return payloads.archive_upsert(payloads.archive_days(parsed))

@@ -78,7 +78,8 @@ def ingest_current(spark: SparkSession, landing: str, out: Outputs) -> int:
     latest = payloads.latest_current(parsed)
     _overwrite_partitions(latest.repartition("date_donnees", "ville"), out.current_snapshots,
                           "date_donnees", "ville")
-    accepted = parsed.filter(F.col("reason").isNull()).select("payload_id").distinct().count()
+    accepted = (parsed.select("payload_id", "reason").dropDuplicates(["payload_id"])
+                .filter(F.col("reason").isNull()).count())
     if accepted == 0:
         raise RuntimeError("no current-weather payload was accepted")
     return accepted

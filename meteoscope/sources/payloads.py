@@ -4,6 +4,11 @@ Bodies are parsed once with a declared schema.  A response that is not usable
 gets the first reason that applies; accepted and rejected responses partition
 the distinct payload ids.  Repeated landings of one payload are identical, so
 they collapse in every keyed step.
+
+Nothing filters directly on a parsed column: the optimizer would push such a
+filter below the parse and copy the JSON parse into it once per field
+referenced.  Acceptance is applied inside aggregates or generators instead, and
+filters come only after an aggregate.
 """
 
 from __future__ import annotations
@@ -75,24 +80,24 @@ def parse_current(payloads: DataFrame) -> DataFrame:
 
 def rejects(parsed: DataFrame) -> DataFrame:
     """Quarantine report: one row per rejected payload id with its reason."""
-    return (parsed.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
-            .dropDuplicates(["payload_id"]))
+    return (parsed.select(*REJECT_COLUMNS).dropDuplicates(["payload_id"])
+            .filter(F.col("reason").isNotNull()))
 
 
 def latest_current(parsed: DataFrame) -> DataFrame:
     """Accepted snapshots, one per (ville, run day): the latest fetch, then greatest payload id."""
-    accepted = parsed.filter(F.col("reason").isNull())
     rest = ["payload_id"] + [c for c in CURRENT_COLUMNS if c not in ("ville", "date_donnees")]
-    return (latest_per_key(accepted, ["ville", "date_donnees"], ["fetched_at", "payload_id"], rest)
+    return (latest_per_key(parsed, ["ville", "date_donnees"], ["fetched_at", "payload_id"], rest,
+                           where=F.col("reason").isNull())
             .select("payload_id", *CURRENT_COLUMNS))
 
 
 def latest_reading(parsed: DataFrame) -> DataFrame:
     """Each city's most recent accepted observation: greatest dt, then fetch time, then id."""
-    accepted = parsed.filter(F.col("reason").isNull())
     return latest_per_key(
-        accepted, ["ville"], ["timestamp_donnees", "fetched_at", "payload_id"],
-        ["payload_id", "timestamp_donnees", "temperature", "conditions", "fetched_at"])
+        parsed, ["ville"], ["timestamp_donnees", "fetched_at", "payload_id"],
+        ["payload_id", "timestamp_donnees", "temperature", "conditions", "fetched_at"],
+        where=F.col("reason").isNull())
 
 
 def run_status(parsed: DataFrame) -> DataFrame:
@@ -131,12 +136,14 @@ def parse_archive(payloads: DataFrame) -> DataFrame:
         *[a.alias(out) for a, (_, out, _) in zip(arrays, ARCHIVE_ARRAYS)])
 
 
-def archive_days(accepted: DataFrame) -> DataFrame:
-    """Accepted archive responses expanded to one row per array position."""
+def archive_days(parsed: DataFrame) -> DataFrame:
+    """Accepted archive responses expanded to one row per array position; a rejected
+    response (non-NULL ``reason``) expands to nothing."""
     names = [out for _, out, _ in ARCHIVE_ARRAYS]
-    zipped = accepted.select(
-        "ville", "fetched_at", "payload_id",
-        F.inline(F.arrays_zip(*[F.col(n) for n in names])))
+    zipped = F.arrays_zip(*[F.col(n) for n in names])
+    if "reason" in parsed.columns:
+        zipped = F.when(F.col("reason").isNull(), zipped)
+    zipped = parsed.select("ville", "fetched_at", "payload_id", F.inline(zipped))
     return zipped.select(
         "ville", date_from_text(F.col("date")).alias("date"),
         *[F.col(n) for n in names[1:]],
@@ -146,10 +153,10 @@ def archive_days(accepted: DataFrame) -> DataFrame:
 def latest_archive(parsed: DataFrame) -> DataFrame:
     """Per city, its latest accepted archive response (latest fetch, then greatest id),
     expanded to one row per day."""
-    accepted = parsed.filter(F.col("reason").isNull())
     names = [out for _, out, _ in ARCHIVE_ARRAYS]
-    winners = latest_per_key(accepted, ["ville"], ["fetched_at", "payload_id"],
-                             ["fetched_at", "payload_id", *names])
+    winners = latest_per_key(parsed, ["ville"], ["fetched_at", "payload_id"],
+                             ["fetched_at", "payload_id", *names],
+                             where=F.col("reason").isNull())
     return archive_days(winners).select(*ARCHIVE_DAY_COLUMNS)
 
 
