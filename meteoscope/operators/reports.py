@@ -146,8 +146,9 @@ def temp_precip_correlation(fd: DataFrame) -> DataFrame:
         F.count_if(t.isNotNull() & p.isNotNull()).alias("n"), F.regr_sxy(p, t).alias("_sxy"),
         F.regr_sxx(p, t).alias("_sxx"), F.regr_syy(p, t).alias("_syy"))
     spread = F.col("_sxx") * F.col("_syy")
-    r = F.when((F.col("n") >= 2) & (spread > 0), F.col("_sxy") / F.sqrt(spread))
-    return agg.select("ville", "n", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)).alias("r"))
+    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_sxy") / F.sqrt(spread)))
+    r = F.when((F.col("n") >= 2) & (spread > 0), clamped)
+    return agg.select("ville", "n", r.alias("r"))
 
 
 def slice_fact(fd: DataFrame, villes: Sequence[str] | DataFrame,
