@@ -19,6 +19,8 @@ from meteoscope.schemas import FACT_COLUMNS, HISTORY_COLUMNS
 from meteoscope.session import shared_dir
 from meteoscope.sources import payloads, snapshot_files
 from meteoscope.sources.landing import read_landed
+from meteoscope.streaming.common import PARTITION
+from meteoscope.streaming.history_stream import apply_lines, stored_history
 
 HISTORY_GROUP, CURRENT_GROUP, ANALYSIS_GROUP, STAR_GROUP = (
     "history", "current", "analysis", "star")
@@ -95,54 +97,27 @@ def ingest_archive(spark: SparkSession, landing: str, out: Outputs) -> None:
                           out.archive_days, "slug")
 
 
-def upsert_stored_history(store: TableStore, lines: DataFrame) -> None:
-    """Upsert delivered lines into the published history, rewriting only touched years.
-
-    Lines of files already applied are skipped; the upsert is idempotent anyway,
-    so a replayed file changes nothing even if it slips through.
-    """
-    stored = store.read(HISTORY_GROUP, "history_stored")
-    applied = store.read(HISTORY_GROUP, "applied_files")
-    if applied is not None:
-        lines = lines.join(applied, "file_name", "left_anti")
-    lines = lines.withColumn("annee", F.year("date")).persist()
-    try:
-        touched = [r.annee for r in lines.select("annee").distinct().collect()]
-        if not touched:
-            return
-        base = lines
-        if stored is not None:
-            old = stored.withColumn("annee", F.year("date"))
-            keep = F.col("annee").isin([t for t in touched if t is not None])
-            if None in touched:
-                keep = keep | F.col("annee").isNull()
-            base = old.filter(keep).unionByName(lines)
-        merged = history.upsert_history(base.drop("annee")).withColumn("annee", F.year("date"))
-        files = lines.select("file_name").distinct()
-        if applied is not None:
-            files = applied.unionByName(files).distinct()
-        store.publish(HISTORY_GROUP, {"history_stored": merged, "applied_files": files},
-                      partitions={"history_stored": ("annee", touched)})
-    finally:
-        lines.unpersist()
-
-
 def published_history(store: TableStore) -> DataFrame:
-    stored = store.read(HISTORY_GROUP, "history_stored")
-    return history.history_view(stored)
+    return stored_history(store)
 
 
-def publish_daily_tables(spark: SparkSession, landing: str, out: Outputs) -> TableStore:
+def publish_daily_tables(spark: SparkSession, landing: str, out: Outputs,
+                         archive_lines: DataFrame | None = None) -> TableStore:
     """Merge snapshots, upsert history, export it per city, and publish the analysis and
-    the star schema; each group is committed only after all of its tables are written."""
+    the star schema; each group is committed only after all of its tables are written.
+
+    ``archive_lines`` (stored form) defaults to every landed archive line; lines of
+    delivery files already applied to the published history are skipped.
+    """
     store = TableStore(spark, out.store)
+    if archive_lines is None:
+        archive_lines = history.delivered_lines(read_landed(spark, landing, "archive_rows"))
     snapshot_lines = read_landed(spark, landing, "snapshot_rows")
     snapshot_files.file_report(snapshot_lines).write.mode("overwrite").parquet(out.snapshot_files)
     current_global = current.merge_snapshots(snapshot_files.typed_lines(snapshot_lines))
     store.publish(CURRENT_GROUP, {"current_global": current_global})
 
-    upsert_stored_history(store, history.delivered_lines(read_landed(spark, landing,
-                                                                     "archive_rows")))
+    apply_lines(store, archive_lines)
     store.publish(HISTORY_GROUP,
                   {"historical_global": published_history(store).orderBy("ville", "date")})
     hist = store.read(HISTORY_GROUP, "historical_global")
@@ -163,11 +138,11 @@ def publish_star(spark: SparkSession, store: TableStore, cur: DataFrame, hist: D
     daily = conform.unify_sources(cur, hist)
     ville = star.dim_ville(daily, cities)
     fact = (star.fact_weather(daily, ville).select(*FACT_COLUMNS)
-            .withColumn("annee", F.substring("date_id", 1, 4).cast("int")))
+            .withColumn(PARTITION, F.substring("date_id", 1, 4).cast("int")))
     store.publish(STAR_GROUP, {
         "fact_weather": fact, "dim_ville": ville, "dim_temps": star.dim_temps(daily),
         "dim_climat": star.dim_climat(spark),
-    }, partitions={"fact_weather": ("annee", None)})
+    }, partitions={"fact_weather": (PARTITION, None)})
 
 
 def daily_refresh(spark: SparkSession, landing: str, outputs_root: str | None = None) -> DataFrame:
