@@ -48,20 +48,31 @@ def _same(a, b, rel: float) -> bool:
     return a == b
 
 
-def diff(spark_df, sql: str, root: str, rel: float = 1e-9) -> str | None:
-    """None when both engines return the same multiset of rows (floats equal within
-    ``rel``), else a short description of the first difference."""
-    cols, expected = duckdb_rows(sql, root)
-    if list(cols) != list(spark_df.columns):
-        return f"columns differ: spark {spark_df.columns} duckdb {cols}"
-    got = sorted((tuple(_plain(v) for v in r) for r in spark_df.collect()), key=_sort_key)
-    want = sorted((tuple(_plain(v) for v in r) for r in expected), key=_sort_key)
+def compare_rows(got_rows, want_rows, rel: float = 1e-9) -> str | None:
+    """None when both row collections are the same multiset (floats equal within ``rel``)."""
+    got = sorted((tuple(_plain(v) for v in r) for r in got_rows), key=_sort_key)
+    want = sorted((tuple(_plain(v) for v in r) for r in want_rows), key=_sort_key)
     if len(got) != len(want):
         extra = Counter(map(repr, got)) - Counter(map(repr, want))
         missing = Counter(map(repr, want)) - Counter(map(repr, got))
-        return (f"{len(got)} spark rows vs {len(want)} duckdb rows; only in spark "
-                f"{list(extra)[:3]}; only in duckdb {list(missing)[:3]}")
+        return (f"{len(got)} rows vs {len(want)} expected; only in result "
+                f"{list(extra)[:3]}; only expected {list(missing)[:3]}")
     for g, w in zip(got, want):
         if len(g) != len(w) or not all(_same(a, b, rel) for a, b in zip(g, w)):
-            return f"first differing row: spark {g} duckdb {w}"
+            return f"first differing row: result {g} expected {w}"
     return None
+
+
+def diff(spark_df, sql: str, root: str, rel: float = 1e-9) -> str | None:
+    """None when Spark and DuckDB return the same multiset of rows, else a description."""
+    cols, expected = duckdb_rows(sql, root)
+    if list(cols) != list(spark_df.columns):
+        return f"columns differ: spark {spark_df.columns} duckdb {cols}"
+    return compare_rows(spark_df.collect(), expected, rel)
+
+
+def diff_frames(got, want, rel: float = 1e-9) -> str | None:
+    """None when two Spark DataFrames hold the same rows (floats within ``rel``)."""
+    if got.columns != want.columns:
+        return f"columns differ: {got.columns} vs {want.columns}"
+    return compare_rows(got.collect(), want.collect(), rel)
