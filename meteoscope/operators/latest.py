@@ -1,21 +1,32 @@
 """Keep one row per key, chosen by an explicit ordering.
 
 Spark has no row order, so "the last row" is always stated as "the row with the
-greatest ordering tuple".  The winner is found with a ``max`` (or ``min``) over a
-struct whose leading fields are the ordering columns.  That is an ordinary
-aggregate: each task first keeps its own winner per key (map-side combine), so
-a key delivered thousands of times crosses the shuffle once per task, and keys
-of one hot city spread over all of their days.
+greatest ordering tuple".
+
+The batch form is ``row_number() = 1`` over the key, which Spark plans as a
+partial group limit before the shuffle and a final one after it: each task keeps
+only its own best row per key, so a key delivered thousands of times crosses the
+network once per task, and a hot city spreads over its many keys.  Rows stay
+flat, so columns nobody reads downstream are pruned from the scan.
+
+The aggregate form, ``max(struct(order..., columns...))``, is the same choice as
+an aggregate; streaming queries use it, since they keep aggregates in the state
+store but do not support ranking windows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _WINNER = "_winner"
+_RANK = "_rank_in_key"
+
+
+def _as_columns(order: Sequence[Column | str]) -> list[Column]:
+    return [F.col(o) if isinstance(o, str) else o for o in order]
 
 
 def latest_per_key(
@@ -29,18 +40,39 @@ def latest_per_key(
 ) -> DataFrame:
     """One row per distinct ``keys`` (NULL forming its own group): the row whose
     ``order`` tuple is greatest (or least with ``greatest=False``), kept whole.
+    NULL ordering values rank lowest, as in a struct comparison.
 
-    ``order`` items are column names or Columns (for derived ordering values).
     With ``where``, only rows satisfying it compete, and keys without such a row
-    are dropped.  The condition is applied inside the aggregate rather than as a
-    filter below it, so an expensive expression it depends on (a parsed JSON body,
-    say) is computed once per row instead of being copied into a pushed-down
-    filter.  Returns ``keys + columns``.
+    are dropped.  The condition ranks rows inside the window and is filtered
+    only above it, so an expensive expression it depends on (a parsed JSON body,
+    say) is never copied into a filter pushed below the parse.
+    Returns ``keys + columns``.
     """
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    order_names = [f"_o{i}" for i in range(len(order_cols))]
+    ordering = [c.desc_nulls_last() if greatest else c.asc_nulls_first()
+                for c in _as_columns(order)]
+    if where is not None:
+        ordering = [F.coalesce(where, F.lit(False)).desc()] + ordering
+    ranked = df.withColumn(_RANK, F.row_number().over(Window.partitionBy(*keys)
+                                                      .orderBy(*ordering)))
+    out = ranked.filter(F.col(_RANK) == 1)
+    if where is not None:
+        out = out.filter(F.coalesce(where, F.lit(False)))
+    return out.select(*keys, *columns)
+
+
+def latest_per_key_aggregate(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    columns: Sequence[str],
+    *,
+    greatest: bool = True,
+    where: Column | None = None,
+) -> DataFrame:
+    """The aggregate form of :func:`latest_per_key`, usable in streaming queries."""
+    order_cols = _as_columns(order)
     packed = F.struct(
-        *[c.alias(n) for c, n in zip(order_cols, order_names)],
+        *[c.alias(f"_o{i}") for i, c in enumerate(order_cols)],
         *[F.col(c).alias(c) for c in columns],
     )
     if where is not None:

@@ -7,8 +7,8 @@ they collapse in every keyed step.
 
 Nothing filters directly on a parsed column: the optimizer would push such a
 filter below the parse and copy the JSON parse into it once per field
-referenced.  Acceptance is applied inside aggregates or generators instead, and
-filters come only after an aggregate.
+referenced.  Acceptance is applied inside rankings, aggregates or generators
+instead, and filters come only above them.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoscope.functions import date_from_text
-from meteoscope.operators.latest import latest_per_key
+from meteoscope.operators.latest import latest_per_key, latest_per_key_aggregate
 from meteoscope.schemas import (
     ARCHIVE_ARRAYS,
     ARCHIVE_BODY,
@@ -93,8 +93,11 @@ def latest_current(parsed: DataFrame) -> DataFrame:
 
 
 def latest_reading(parsed: DataFrame) -> DataFrame:
-    """Each city's most recent accepted observation: greatest dt, then fetch time, then id."""
-    return latest_per_key(
+    """Each city's most recent accepted observation: greatest dt, then fetch time, then id.
+
+    Written as an aggregate so the same plan also runs as a streaming query.
+    """
+    return latest_per_key_aggregate(
         parsed, ["ville"], ["timestamp_donnees", "fetched_at", "payload_id"],
         ["payload_id", "timestamp_donnees", "temperature", "conditions", "fetched_at"],
         where=F.col("reason").isNull())
