@@ -64,13 +64,15 @@ def corrections(lines: DataFrame) -> DataFrame:
     Lines of a key are ordered by (batch_id, file_name, line_no); a line is a
     correction when it has a predecessor and differs from it in at least one of
     the five measures (NULL against a value differs, NULL against NULL does not).
+    Repeated copies of a line are adjacent in that order and equal to each other,
+    so only the first copy can differ from its predecessor: no separate
+    deduplication (and no extra shuffle) is needed.
     """
-    distinct = lines.dropDuplicates(["file_name", "line_no"])
     w = Window.partitionBy(*KEY).orderBy(*HISTORY_ORDER)
     prev = {m: F.lag(m).over(w) for m in MEASURES}
     changed = sum((F.when(F.col(m).eqNullSafe(prev[m]), 0).otherwise(1) for m in MEASURES),
                   F.lit(0))
-    return (distinct
+    return (lines
             .select("file_name", "line_no", *KEY, "batch_id",
                     F.lag("batch_id").over(w).alias("prev_batch_id"),
                     F.lag(F.lit(1)).over(w).alias("_has_prev"),

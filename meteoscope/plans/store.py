@@ -89,21 +89,30 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def publish(self, group: str, tables: dict[str, DataFrame],
-                partitions: dict[str, tuple[str, Iterable | None]] | None = None) -> str:
+                partitions: dict[str, tuple[str, Iterable | None]] | None = None,
+                sort_by: dict[str, list[str]] | None = None) -> str:
         """Write ``tables`` into a new version of ``group`` and commit them together.
 
         ``partitions`` maps a table name to ``(column, touched)``: the table is
         written one folder per value of ``column``; when ``touched`` lists values,
         only those partitions are replaced (partitions of ``touched`` absent from
         the new data are dropped) and all others keep their published folders.
-        Tables not named in ``tables`` stay as published.
+        Tables not named in ``tables`` stay as published.  ``sort_by`` names, per
+        table, the columns its files are range-partitioned and sorted by, so files
+        are balanced even when one key is hot, and readers filtering on those
+        columns skip row groups.
         """
         partitions = partitions or {}
+        sort_by = sort_by or {}
         version = new_version()
         previous = self.manifest(group) or {"tables": {}}
         entries = dict(previous["tables"])
         for name, df in tables.items():
             base = f"{self.root}/{group}/{version}/{name}"
+            if name in sort_by:
+                lead = [partitions[name][0]] if name in partitions else []
+                order = lead + list(sort_by[name])
+                df = df.repartitionByRange(*order).sortWithinPartitions(*order)
             if name in partitions:
                 column, touched = partitions[name]
                 written = self._write_partitions(df, column, base)

@@ -1,4 +1,10 @@
-"""The flagship analysis kept current while snapshot files and history files stream in."""
+"""The flagship analysis kept current while snapshot files and history files stream in.
+
+Per-city statistics are a published table of their own.  A history batch
+recomputes them only for the cities whose lines it carried (a correction years
+late included), keeps the others, and republishes the analysis with them in the
+same commit; a snapshot batch only rejoins the current rows to the statistics.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +13,13 @@ from pyspark.sql import functions as F
 
 from meteoscope.operators import history, indicators
 from meteoscope.plans.store import TableStore
-from meteoscope.schemas import ARCHIVE_ROWS, CURRENT_COLUMNS, HISTORY_COLUMNS, SNAPSHOT_ROWS
+from meteoscope.schemas import (
+    ANALYSIS_COLUMNS,
+    ARCHIVE_ROWS,
+    CURRENT_COLUMNS,
+    HISTORY_COLUMNS,
+    SNAPSHOT_ROWS,
+)
 from meteoscope.sources import snapshot_files
 from meteoscope.streaming.common import file_stream, run_until_caught_up, upsert_keyed
 from meteoscope.streaming.history_stream import apply_lines, stored_history
@@ -27,18 +39,35 @@ def apply_snapshot_lines(store: TableStore, lines: DataFrame) -> None:
                  ["file_path", "line_no"], F.year("date_donnees"))
 
 
+def _analysis(cur: DataFrame, stats: DataFrame) -> DataFrame:
+    return cur.select(*CURRENT_COLUMNS).join(stats, "ville", "left").select(*ANALYSIS_COLUMNS)
+
+
+def refresh_city_stats(spark: SparkSession, store: TableStore, touched: DataFrame) -> None:
+    """Recompute the statistics of the ``touched`` cities (one-column DataFrame) from the
+    stored history, keep those of other cities, and republish them with the analysis."""
+    hist = stored_history(store)
+    fresh = indicators.city_baseline(
+        hist.select(*HISTORY_COLUMNS).join(touched, "ville", "left_semi"))
+    old = store.read(ANALYSIS_GROUP, "city_stats")
+    stats = fresh if old is None else old.join(touched, "ville", "left_anti").unionByName(fresh)
+    tables = {"city_stats": stats}
+    cur = store.read(CURRENT_GROUP, "current_stored")
+    if cur is not None:
+        tables["climate_analysis"] = _analysis(cur, stats)
+    store.publish(ANALYSIS_GROUP, tables)
+
+
 def republish_analysis(spark: SparkSession, store: TableStore) -> None:
-    """Recompute and publish the analysis from the stored current rows and history."""
+    """Rejoin the stored current rows to the published statistics and publish the analysis."""
     cur = store.read(CURRENT_GROUP, "current_stored")
     if cur is None:
         return
-    hist = stored_history(store)
-    if hist is None:
-        hist = history.history_view(
-            history.upsert_history(history.delivered_lines(spark.createDataFrame([], ARCHIVE_ROWS))))
-    analysis = indicators.climate_analysis(cur.select(*CURRENT_COLUMNS),
-                                           hist.select(*HISTORY_COLUMNS))
-    store.publish(ANALYSIS_GROUP, {"climate_analysis": analysis})
+    stats = store.read(ANALYSIS_GROUP, "city_stats")
+    if stats is None:
+        stats = indicators.city_baseline(history.history_view(history.upsert_history(
+            history.delivered_lines(spark.createDataFrame([], ARCHIVE_ROWS)))))
+    store.publish(ANALYSIS_GROUP, {"climate_analysis": _analysis(cur, stats)})
 
 
 def stream_climate_analysis(spark: SparkSession, snapshot_landing: str, archive_landing: str,
@@ -53,8 +82,12 @@ def stream_climate_analysis(spark: SparkSession, snapshot_landing: str, archive_
         republish_analysis(spark, store)
 
     def on_history(batch: DataFrame, _epoch: int) -> None:
-        apply_lines(store, history.delivered_lines(batch))
-        republish_analysis(spark, store)
+        lines = history.delivered_lines(batch).persist()
+        try:
+            apply_lines(store, lines)
+            refresh_city_stats(spark, store, lines.select("ville").distinct())
+        finally:
+            lines.unpersist()
 
     run_until_caught_up(file_stream(spark, snapshot_landing, SNAPSHOT_ROWS, max_files_per_trigger),
                         on_snapshots, f"{checkpoint_root}/snapshots")

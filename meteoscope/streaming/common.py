@@ -60,6 +60,6 @@ def upsert_keyed(store: TableStore, group: str, name: str, rows: DataFrame,
         merged = (latest_per_key(base, list(keys), list(order), rest)
                   .withColumn(PARTITION, partition))
         store.publish(group, {name: merged, **(extra or {})},
-                      partitions={name: (PARTITION, touched)})
+                      partitions={name: (PARTITION, touched)}, sort_by={name: list(keys)})
     finally:
         rows.unpersist()
