@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from meteoscope.functions import day_of
 from meteoscope.operators.latest import latest_per_key
-from meteoscope.schemas import HISTORY_COLUMNS, HISTORY_ORDER
+from meteoscope.operators.shape import align_to
+from meteoscope.schemas import ARCHIVE_ROWS, HISTORY_COLUMNS, HISTORY_ORDER
 
 MEASURES = ["temp_max", "temp_min", "precipitation", "pluie", "neige"]
 KEY = ["ville", "date"]
@@ -24,8 +25,12 @@ STORED_COLUMNS = HISTORY_COLUMNS + HISTORY_ORDER
 
 
 def delivered_lines(archive_rows: DataFrame) -> DataFrame:
-    """Landed archive lines in stored form: the day parsed, ordering columns kept."""
-    return archive_rows.select(
+    """Landed archive lines in stored form: the day parsed, ordering columns kept.
+
+    Lines are first aligned to the landed schema by name, so a delivery without
+    an optional measure (snow, say) contributes NULLs for it.
+    """
+    return align_to(archive_rows, ARCHIVE_ROWS).select(
         "ville", day_of("date").alias("date"), *MEASURES, "date_import", *HISTORY_ORDER)
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoscope.functions import date_from_text, parse_double, parse_integer, parse_timestamp
-from meteoscope.schemas import SNAPSHOT_FIELDS
+from meteoscope.operators.shape import align_to
+from meteoscope.schemas import SNAPSHOT_FIELDS, SNAPSHOT_ROWS
 
 EXPECTED_FIELDS = 15
 
@@ -51,6 +52,7 @@ def file_report(lines: DataFrame) -> DataFrame:
 
 def readable_lines(lines: DataFrame) -> DataFrame:
     """Lines of the files that are read, with the file's run date as ``date_donnees``."""
+    lines = align_to(lines, SNAPSHOT_ROWS)
     named = lines.filter(has_snapshot_name(file_name_of("file_path")))
     good = named.join(malformed_files(named), "file_path", "left_anti")
     return good.withColumn("date_donnees", run_date_of(file_name_of("file_path")))

@@ -67,3 +67,11 @@ def test_trailing_window_keeps_both_ends(spark):
     h = history.history_view(_stored(spark, rows))
     kept = sorted(r.date for r in history.trailing_window(h, "2026-12-31", 1095).collect())
     assert kept == [dt.date(2024, 1, 1), dt.date(2026, 12, 31)]
+
+
+def test_delivery_without_an_optional_measure_aligns_by_name(spark):
+    full = archive_rows(spark, [("a.csv", 1, 1, "Paris", D, 20.0, 10.0, 1.0, 1.0, 5.0)])
+    reordered = ["ville"] + [c for c in full.columns if c not in ("ville", "neige")]
+    no_snow = full.drop("neige").select(*reordered)
+    row = history.upsert_history(history.delivered_lines(no_snow)).first()
+    assert row.neige is None and row.temp_max == 20.0
