@@ -69,6 +69,12 @@ def _overwrite_partitions(df: DataFrame, path: str, *columns: str, fmt: str = "p
      .option("header", "true").partitionBy(*columns).format(fmt).save(path))
 
 
+def _by_slug_and_date(df: DataFrame) -> DataFrame:
+    """Range-partition by (slug, date) so a hot city is written by several tasks, each file
+    holding a date range; sorting by both keeps the writer from re-sorting by slug."""
+    return df.repartitionByRange("slug", "date").sortWithinPartitions("slug", "date")
+
+
 def ingest_current(spark: SparkSession, landing: str, out: Outputs) -> int:
     """Quarantine rejected current responses and write one snapshot per run day and city.
 
@@ -93,8 +99,7 @@ def ingest_archive(spark: SparkSession, landing: str, out: Outputs) -> None:
     rejected = payloads.rejects(parsed).withColumn("run_date", F.to_date("fetched_at"))
     _overwrite_partitions(rejected, out.quarantine("archive"), "run_date")
     days = payloads.latest_archive(parsed).withColumn("slug", city_slug("ville"))
-    _overwrite_partitions(days.repartitionByRange("slug", "date").sortWithinPartitions("date"),
-                          out.archive_days, "slug")
+    _overwrite_partitions(_by_slug_and_date(days), out.archive_days, "slug")
 
 
 def published_history(store: TableStore) -> DataFrame:
@@ -124,8 +129,7 @@ def publish_daily_tables(spark: SparkSession, landing: str, out: Outputs,
     cur = store.read(CURRENT_GROUP, "current_global")
 
     export = hist.select(city_slug("ville").alias("slug"), *HISTORY_COLUMNS)
-    _overwrite_partitions(export.repartitionByRange("slug", "date").sortWithinPartitions("date"),
-                          out.history_by_city, "slug", fmt="csv")
+    _overwrite_partitions(_by_slug_and_date(export), out.history_by_city, "slug", fmt="csv")
 
     store.publish(ANALYSIS_GROUP, {"climate_analysis": indicators.climate_analysis(cur, hist)})
     publish_star(spark, store, cur, hist, read_landed(spark, landing, "cities"))

@@ -526,3 +526,29 @@ counts AS (
     UNION ALL SELECT 6, 'dim_temps', count(DISTINCT date) FROM unified
     UNION ALL SELECT 7, 'dim_climat', 5)
 SELECT table_name, row_count, row_count > 0 AS ok FROM counts"""
+
+LATEST_CITY_READING_SQL = _with(CURRENT_PAYLOAD_CTES) + """
+SELECT ville, payload_id, timestamp_donnees, temperature, conditions, fetched_at
+FROM caccepted
+QUALIFY row_number() OVER (PARTITION BY ville
+                           ORDER BY timestamp_donnees DESC NULLS LAST, fetched_at DESC,
+                                    payload_id DESC) = 1"""
+
+ARCHIVE_PAYLOAD_HISTORY_SQL = _with(ARCHIVE_PAYLOAD_CTES) + f"""
+SELECT * FROM (
+    SELECT ville, {_iso_date("t")} AS date, temp_max, temp_min, precipitation, pluie, neige,
+           fetched_at AS date_import, payload_id
+    FROM (
+        SELECT ville, fetched_at, payload_id,
+               unnest(CAST(json_extract(j, '$.daily.time') AS VARCHAR[])) AS t,
+               unnest(CAST(json_extract(j, '$.daily.temperature_2m_max') AS DOUBLE[])) AS temp_max,
+               unnest(CAST(json_extract(j, '$.daily.temperature_2m_min') AS DOUBLE[])) AS temp_min,
+               unnest(CAST(json_extract(j, '$.daily.precipitation_sum') AS DOUBLE[]))
+                   AS precipitation,
+               unnest(CAST(json_extract(j, '$.daily.rain_sum') AS DOUBLE[])) AS pluie,
+               unnest(CAST(json_extract(j, '$.daily.snowfall_sum') AS DOUBLE[])) AS neige
+        FROM aparsed WHERE reason IS NULL))
+QUALIFY row_number() OVER (PARTITION BY ville, date
+                           ORDER BY date_import DESC, payload_id DESC) = 1"""
+
+CITY_BASELINES_SQL = _with(HISTORY_CTES, _BASELINE_CTE) + "SELECT * FROM baseline"

@@ -56,6 +56,9 @@ CASES = [
     (reports.rank_by_amplitude, sql.RANK_BY_AMPLITUDE_SQL),
     (reports.slice_fact, sql.SLICE_KNOWN_CITIES_SQL),
     (reports.city_climate_scorecard, sql.CITY_SCORECARD_SQL),
+    (current.latest_reading, sql.LATEST_CITY_READING_SQL),
+    (current.archive_payload_history, sql.ARCHIVE_PAYLOAD_HISTORY_SQL),
+    (history.city_baselines, sql.CITY_BASELINES_SQL),
 ]
 
 

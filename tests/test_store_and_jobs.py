@@ -48,6 +48,15 @@ def test_daily_tables_rerun_is_a_no_op(spark, data_dir, scratch_dir):
     exported = spark.read.option("header", "true").csv(out.history_by_city)
     assert exported.count() == len(expected)
     assert "slug=vavaren" in set(os.listdir(out.history_by_city))
+    for folder in os.listdir(out.history_by_city):
+        if not folder.startswith("slug="):
+            continue
+        path = os.path.join(out.history_by_city, folder)
+        dates = []
+        for name in sorted(f for f in os.listdir(path) if f.endswith(".csv")):
+            with open(os.path.join(path, name), encoding="utf-8") as fh:
+                dates += [line.split(",")[1] for line in fh.read().splitlines()[1:]]
+        assert dates == sorted(dates), folder
 
 
 def test_incremental_star_refresh_equals_full_rebuild(spark, data_dir, scratch_dir):
