@@ -1,11 +1,12 @@
 """Consecutive 1-based numbering of rows in a total order, without a single task.
 
-A window with an ORDER BY and no PARTITION BY moves every row into one task.
-Here rows are first cut into ranges of the order key (boundaries taken from a
-seeded sample, so the cut is deterministic), numbered inside each range with a
-partitioned window, and shifted by the running count of the ranges before them.
-Only the range boundaries and one count per range pass through the driver or a
-broadcast, and both are bounded by the number of ranges.
+A window with an ORDER BY and no PARTITION BY moves every row into one task, so
+it is used only when a count proves the rows fit one task.  Otherwise rows are
+cut into ranges of the order key (boundaries taken from a seeded sample, so the
+cut is deterministic), numbered inside each range with a partitioned window, and
+shifted by the running count of the ranges before them.  Only the range
+boundaries and one count per range pass through the driver or a broadcast, and
+both are bounded by the number of ranges.
 """
 
 from __future__ import annotations
@@ -44,19 +45,20 @@ def number_rows(
     n = keyed.count()
     ranges = max(1, math.ceil(n / rows_per_range))
     if ranges == 1:
-        bucket = F.lit(0)
-    else:
-        fraction = min(1.0, ranges * _SAMPLE_PER_RANGE / n)
-        sample = (keyed.select("_key").sample(fraction=fraction, seed=17)
-                  .orderBy("_key").collect())
-        key_type = keyed.schema["_key"].dataType
-        step = len(sample) / ranges
-        bounds = sorted({int(i * step) for i in range(1, ranges)} - {0})
-        bucket = sum(
-            (F.when(F.col("_key") >= _literal_struct(sample[i]["_key"], key_type), 1).otherwise(0)
-             for i in bounds),
-            F.lit(0),
-        )
+        # The count proves the rows fit one task: number them there directly.
+        return (keyed.withColumn(name, F.row_number().over(Window.orderBy("_key")).cast("int"))
+                .drop("_key"))
+    fraction = min(1.0, ranges * _SAMPLE_PER_RANGE / n)
+    sample = (keyed.select("_key").sample(fraction=fraction, seed=17)
+              .orderBy("_key").collect())
+    key_type = keyed.schema["_key"].dataType
+    step = len(sample) / ranges
+    bounds = sorted({int(i * step) for i in range(1, ranges)} - {0})
+    bucket = sum(
+        (F.when(F.col("_key") >= _literal_struct(sample[i]["_key"], key_type), 1).otherwise(0)
+         for i in bounds),
+        F.lit(0),
+    )
     tagged = keyed.withColumn("_range", bucket)
     counts = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

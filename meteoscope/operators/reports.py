@@ -84,18 +84,19 @@ def climate_profile(fd: DataFrame) -> DataFrame:
 def zscore_profile(profile: DataFrame) -> DataFrame:
     """Standardise each profile metric across cities with the sample deviation.
 
-    The moments are one row, joined to every city on a constant key, so the
-    broadcast side is proven to hold a single row.
+    The cross-city moments are one struct computed by a scalar subquery: it is
+    evaluated once and read by every row, with no join and no single-task window.
     """
-    moments = profile.agg(*[agg for _, m, _ in PROFILE_METRICS
-                            for agg in (F.avg(m).alias(f"_mean_{m}"),
-                                        F.stddev_samp(m).alias(f"_sd_{m}"))])
-    joined = (profile.withColumn("_one", F.lit(1))
-              .join(F.broadcast(moments.withColumn("_one", F.lit(1))), "_one"))
-    z = [F.when(F.col(f"_sd_{m}") != 0,
-                F.try_divide(F.col(m) - F.col(f"_mean_{m}"), F.col(f"_sd_{m}"))).alias(out)
-         for _, m, out in PROFILE_METRICS]
-    return joined.select("ville", *z)
+    moments = profile.select(F.struct(*[agg for _, m, _ in PROFILE_METRICS
+                                        for agg in (F.avg(m).alias(f"mean_{m}"),
+                                                    F.stddev_samp(m).alias(f"sd_{m}"))]))
+    with_moments = profile.withColumn("_moments", moments.scalar())
+    z = []
+    for _, m, out in PROFILE_METRICS:
+        sd = F.col(f"_moments.sd_{m}")
+        z.append(F.when(sd != 0, F.try_divide(F.col(m) - F.col(f"_moments.mean_{m}"), sd))
+                 .alias(out))
+    return with_moments.select("ville", *z)
 
 
 def profile_long(zscores: DataFrame) -> DataFrame:
