@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoscope.functions import stability_index, variability_index
@@ -190,3 +190,38 @@ def scorecard(fd: DataFrame, cities_dim: DataFrame, history_stats: DataFrame) ->
     out = out.join(index, "ville", "left")
     return out.select("ville", "pays", "rang_stabilite", "rang_chaleur", "rang_tendance",
                       "rang_amplitude", "jours_pluie", "stabilite_climatique")
+
+
+def record_days(fd: DataFrame) -> DataFrame:
+    """Per city, its hottest and coldest day by daily maximum and minimum temperature;
+    ties go to the earliest date.  Cities without temperatures get NULLs."""
+    hot = F.struct(F.col("temp_max"), -F.datediff("date", F.lit("1970-01-01")), F.col("date"))
+    cold = F.struct((-F.col("temp_min")).alias("neg_min"),
+                    -F.datediff("date", F.lit("1970-01-01")), F.col("date"))
+    return (fd.groupBy("ville")
+            .agg(F.max(F.when(F.col("temp_max").isNotNull(), hot)).alias("_hot"),
+                 F.max(F.when(F.col("temp_min").isNotNull(), cold)).alias("_cold"))
+            .select("ville", F.col("_hot.date").alias("jour_record_chaud"),
+                    F.col("_hot.temp_max").alias("temp_max_record"),
+                    F.col("_cold.date").alias("jour_record_froid"),
+                    (-F.col("_cold.neg_min")).alias("temp_min_record")))
+
+
+def longest_dry_spell(fd: DataFrame, threshold: float = 0.0) -> DataFrame:
+    """Per city, the longest run of consecutive calendar days whose precipitation is known
+    and at most ``threshold`` mm, with its first and last day.  A missing day or a day
+    without a value ends a run.  Runs are found as islands: dry days minus their rank
+    within the city give one constant per run.
+    """
+    dry = fd.filter(F.col("precipitation").isNotNull()
+                    & (F.col("precipitation") <= F.lit(float(threshold))))
+    rank = F.row_number().over(Window.partitionBy("ville").orderBy("date"))
+    islands = dry.select("ville", "date", F.date_sub("date", rank - 1).alias("_run"))
+    runs = (islands.groupBy("ville", "_run")
+            .agg(F.count(F.lit(1)).alias("jours"), F.min("date").alias("debut"),
+                 F.max("date").alias("fin")))
+    best = F.max(F.struct(F.col("jours"), -F.datediff("debut", F.lit("1970-01-01")),
+                          F.col("debut"), F.col("fin")))
+    return (runs.groupBy("ville").agg(best.alias("_b"))
+            .select("ville", F.col("_b.jours").alias("jours_secs"),
+                    F.col("_b.debut").alias("debut"), F.col("_b.fin").alias("fin")))

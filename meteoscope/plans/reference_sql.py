@@ -552,3 +552,26 @@ QUALIFY row_number() OVER (PARTITION BY ville, date
                            ORDER BY date_import DESC, payload_id DESC) = 1"""
 
 CITY_BASELINES_SQL = _with(HISTORY_CTES, _BASELINE_CTE) + "SELECT * FROM baseline"
+
+RECORD_DAYS_SQL = _with(*_FD) + """
+SELECT v.ville, h.date AS jour_record_chaud, h.temp_max AS temp_max_record,
+       c.date AS jour_record_froid, c.temp_min AS temp_min_record
+FROM (SELECT DISTINCT ville FROM fd) v
+LEFT JOIN (SELECT ville, date, temp_max FROM fd WHERE temp_max IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY ville ORDER BY temp_max DESC, date) = 1) h
+       ON v.ville = h.ville
+LEFT JOIN (SELECT ville, date, temp_min FROM fd WHERE temp_min IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY ville ORDER BY temp_min ASC, date) = 1) c
+       ON v.ville = c.ville"""
+
+LONGEST_DRY_SPELL_SQL = _with(*_FD) + """,
+dry AS (SELECT ville, date FROM fd WHERE precipitation IS NOT NULL AND precipitation <= 0),
+runs AS (
+    SELECT ville, count(*) AS jours, min(date) AS debut, max(date) AS fin
+    FROM (SELECT ville, date,
+                 date - CAST(row_number() OVER (PARTITION BY ville ORDER BY date) AS INTEGER)
+                     AS grp
+          FROM dry)
+    GROUP BY ville, grp)
+SELECT ville, jours AS jours_secs, debut, fin FROM runs
+QUALIFY row_number() OVER (PARTITION BY ville ORDER BY jours DESC, debut) = 1"""

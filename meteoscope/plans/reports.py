@@ -122,3 +122,13 @@ def city_climate_scorecard(spark: SparkSession, root: str) -> DataFrame:
     geo = cities(spark, root)
     return ops.scorecard(star.fact_city_days(daily, geo), star.dim_ville(daily, geo),
                          city_history_stats(history_table(spark, root)))
+
+
+def record_days(spark: SparkSession, root: str) -> DataFrame:
+    """Each city's hottest and coldest day."""
+    return ops.record_days(city_days(spark, root))
+
+
+def longest_dry_spell(spark: SparkSession, root: str, threshold: float = 0.0) -> DataFrame:
+    """Each city's longest run of consecutive days without precipitation."""
+    return ops.longest_dry_spell(city_days(spark, root), threshold)

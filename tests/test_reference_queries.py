@@ -59,6 +59,8 @@ CASES = [
     (current.latest_reading, sql.LATEST_CITY_READING_SQL),
     (current.archive_payload_history, sql.ARCHIVE_PAYLOAD_HISTORY_SQL),
     (history.city_baselines, sql.CITY_BASELINES_SQL),
+    (reports.record_days, sql.RECORD_DAYS_SQL),
+    (reports.longest_dry_spell, sql.LONGEST_DRY_SPELL_SQL),
 ]
 
 

@@ -104,3 +104,16 @@ def test_date_dimension_has_only_observed_dates(spark):
                          ("h.csv", 2, 1, "Paris", "2025-01-02", 1.0, 0.0, 0.0, 0.0, 0.0)])
     dims = star.dim_temps(conform.unify_sources(_cur(spark, []), hist)).orderBy("date").collect()
     assert [r.date for r in dims] == [dt.date(2024, 12, 31), dt.date(2025, 1, 2)]
+
+
+def test_dry_spells_break_on_gaps_and_missing_values(spark):
+    days = [("2024-01-01", 0.0), ("2024-01-02", 0.0), ("2024-01-04", 0.0), ("2024-01-05", 0.0),
+            ("2024-01-06", None), ("2024-01-07", 0.0), ("2024-01-08", 1.5), ("2024-01-09", 0.0)]
+    rows = [("h.csv", i, 1, "Paris", d, 10.0, 5.0, p, p, 0.0) for i, (d, p) in enumerate(days)]
+    fd = star.fact_city_days(conform.unify_sources(_cur(spark, []), _hist(spark, rows)),
+                             cities(spark, [(1, "Paris", "France", 48.8, 2.3)]))
+    row = reports.longest_dry_spell(fd).first()
+    assert (row.jours_secs, row.debut, row.fin) == (2, dt.date(2024, 1, 1), dt.date(2024, 1, 2))
+    rec = reports.record_days(fd).first()
+    assert (rec.jour_record_chaud, rec.temp_max_record) == (dt.date(2024, 1, 1), 10.0)
+    assert (rec.jour_record_froid, rec.temp_min_record) == (dt.date(2024, 1, 1), 5.0)
