@@ -17,7 +17,6 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMITS = "_commits"
@@ -151,7 +150,3 @@ class TableStore:
         df = self.read(group, name)
         return 0 if df is None else df.count()
 
-
-def year_partition(df: DataFrame, date_col: str = "date", name: str = "annee") -> DataFrame:
-    """Add the partition column used for daily tables: the year of ``date_col``."""
-    return df.withColumn(name, F.year(date_col))
