@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,16 +79,22 @@ def _by_slug_and_date(df: DataFrame) -> DataFrame:
 def ingest_current(spark: SparkSession, landing: str, out: Outputs) -> int:
     """Quarantine rejected current responses and write one snapshot per run day and city.
 
-    Returns the number of accepted payloads; the run fails only when none is.
+    Bodies are parsed once; the parsed rows (without bodies) are kept on the
+    executors for the quarantine, the snapshots and the accepted count.  Returns
+    the number of accepted payloads; the run fails only when none is.
     """
     parsed = payloads.parse_current(read_landed(spark, landing, "current_payloads"))
-    rejected = payloads.rejects(parsed).withColumn("run_date", F.to_date("fetched_at"))
-    _overwrite_partitions(rejected, out.quarantine("current"), "run_date")
-    latest = payloads.latest_current(parsed)
-    _overwrite_partitions(latest.repartition("date_donnees", "ville"), out.current_snapshots,
-                          "date_donnees", "ville")
-    accepted = (parsed.select("payload_id", "reason").dropDuplicates(["payload_id"])
-                .filter(F.col("reason").isNull()).count())
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejected = payloads.rejects(parsed).withColumn("run_date", F.to_date("fetched_at"))
+        _overwrite_partitions(rejected, out.quarantine("current"), "run_date")
+        latest = payloads.latest_current(parsed)
+        _overwrite_partitions(latest.repartition("date_donnees", "ville"), out.current_snapshots,
+                              "date_donnees", "ville")
+        accepted = (parsed.select("payload_id", "reason").dropDuplicates(["payload_id"])
+                    .filter(F.col("reason").isNull()).count())
+    finally:
+        parsed.unpersist()
     if accepted == 0:
         raise RuntimeError("no current-weather payload was accepted")
     return accepted
@@ -96,10 +103,14 @@ def ingest_current(spark: SparkSession, landing: str, out: Outputs) -> int:
 def ingest_archive(spark: SparkSession, landing: str, out: Outputs) -> None:
     """Quarantine rejected archive responses and write each city's latest days per slug."""
     parsed = payloads.parse_archive(read_landed(spark, landing, "archive_payloads"))
-    rejected = payloads.rejects(parsed).withColumn("run_date", F.to_date("fetched_at"))
-    _overwrite_partitions(rejected, out.quarantine("archive"), "run_date")
-    days = payloads.latest_archive(parsed).withColumn("slug", city_slug("ville"))
-    _overwrite_partitions(_by_slug_and_date(days), out.archive_days, "slug")
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejected = payloads.rejects(parsed).withColumn("run_date", F.to_date("fetched_at"))
+        _overwrite_partitions(rejected, out.quarantine("archive"), "run_date")
+        days = payloads.latest_archive(parsed).withColumn("slug", city_slug("ville"))
+        _overwrite_partitions(_by_slug_and_date(days), out.archive_days, "slug")
+    finally:
+        parsed.unpersist()
 
 
 def published_history(store: TableStore) -> DataFrame:

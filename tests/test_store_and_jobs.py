@@ -5,7 +5,7 @@ from comparison import diff_frames
 from pyspark.sql import functions as F
 
 from meteoscope.operators import history
-from meteoscope.plans import incremental, inputs, jobs, star
+from meteoscope.plans import current, incremental, inputs, jobs, star
 from meteoscope.plans.store import TableStore
 from meteoscope.sources.landing import read_landed
 
@@ -70,3 +70,17 @@ def test_incremental_star_refresh_equals_full_rebuild(spark, data_dir, scratch_d
     full = star.star_schema(spark, root)
     for name in ("fact_weather", "dim_ville", "dim_temps"):
         assert diff_frames(store.read("star", name), full[name]) is None, name
+
+
+def test_daily_refresh_writes_every_output(spark, data_dir, scratch_dir):
+    root = f"{data_dir}/sf0.001"
+    report = jobs.daily_refresh(spark, root, scratch_dir)
+    assert all(r.ok for r in report.collect())
+    out = jobs.Outputs(scratch_dir)
+    snaps = spark.read.parquet(out.current_snapshots)
+    assert snaps.count() == current.ingest_current_payloads(spark, root).count()
+    rejects = spark.read.parquet(out.quarantine("current"))
+    assert rejects.count() == current.current_payload_rejects(spark, root).count()
+    days = spark.read.parquet(out.archive_days)
+    assert days.count() == current.ingest_archive_payloads(spark, root).count()
+    assert spark.read.parquet(out.snapshot_files).count() > 0
