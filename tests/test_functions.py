@@ -71,3 +71,14 @@ def test_no_python_evaluation_in_plans(spark, data_dir):
     plan = current.climate_analysis(spark, f"{data_dir}/sf0.001")._jdf.queryExecution()
     text = plan.executedPlan().toString()
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_known_variability_and_stability_values(spark):
+    known = [(2.9395508366331455, 2.957967886096161, 5.897518722729306, 0.14497967170494408),
+             (11.74722595294347, 9.878545189195108, 21.62577114213858, 0.04419738862016442),
+             (7.527184991957466, 5.776734788223359, 13.303919780180824, 0.06991090661635117)]
+    df = spark.createDataFrame([k[:2] for k in known], "a double, b double")
+    got = df.select(variability_index("a", "b").alias("v")).select(
+        "v", stability_index("v").alias("s")).collect()
+    for (_, _, v, s), row in zip(known, got):
+        assert abs(row.v - v) < 1e-12 and abs(row.s - s) < 1e-15

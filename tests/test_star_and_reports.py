@@ -117,3 +117,12 @@ def test_dry_spells_break_on_gaps_and_missing_values(spark):
     rec = reports.record_days(fd).first()
     assert (rec.jour_record_chaud, rec.temp_max_record) == (dt.date(2024, 1, 1), 10.0)
     assert (rec.jour_record_froid, rec.temp_min_record) == (dt.date(2024, 1, 1), 5.0)
+
+
+def test_known_city_numbering(spark):
+    names = ["Tokyo", "Paris", "São Paulo", "Moscow", "New York", "Sydney", "Antananarivo"]
+    hist = _hist(spark, [("h.csv", i, 1, v, "2025-07-18", 20.0, 10.0, 0.0, 0.0, 0.0)
+                         for i, v in enumerate(names)])
+    daily = conform.unify_sources(_cur(spark, []), hist)
+    got = [r.ville for r in star.dim_ville(daily, cities(spark, [])).orderBy("ville_id").collect()]
+    assert got == ["Antananarivo", "Moscow", "New York", "Paris", "Sydney", "São Paulo", "Tokyo"]
