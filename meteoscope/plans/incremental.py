@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoscope.functions import epoch_to_utc_date
-from meteoscope.operators import conform, star
+from meteoscope.operators import conform, history, star
 from meteoscope.plans.store import TableStore
 from meteoscope.schemas import FACT_COLUMNS
 from meteoscope.streaming.common import PARTITION
-from meteoscope.streaming.history_stream import apply_lines, stored_history
+from meteoscope.streaming.history_stream import GROUP as HISTORY_GROUP
+from meteoscope.streaming.history_stream import TABLE as HISTORY_TABLE
+from meteoscope.streaming.history_stream import apply_lines
 
 STAR_GROUP, CURRENT_GROUP = "star", "current"
 
@@ -35,11 +37,10 @@ def refresh_star(spark: SparkSession, store: TableStore, new_lines: DataFrame,
     if not years:
         return
     apply_lines(store, new_lines)
-    hist = stored_history(store)
+    hist = history.history_view(store.read(HISTORY_GROUP, HISTORY_TABLE, partitions=years))
     cur = store.read(CURRENT_GROUP, "current_global")
     daily = conform.unify_sources(
-        cur.filter(_year_filter(F.year(epoch_to_utc_date("timestamp_donnees")), years)),
-        hist.filter(_year_filter(F.year("date"), years)))
+        cur.filter(_year_filter(F.year(epoch_to_utc_date("timestamp_donnees")), years)), hist)
 
     old_dim = store.read(STAR_GROUP, "dim_ville")
     names = old_dim.select("ville").unionByName(
@@ -49,19 +50,24 @@ def refresh_star(spark: SparkSession, store: TableStore, new_lines: DataFrame,
              .join(new_dim.select("ville", F.col("ville_id").alias("new_id")), "ville"))
     changed = remap.filter(F.col("old_id") != F.col("new_id"))
 
-    old_fact = store.read(STAR_GROUP, "fact_weather").withColumn(
-        PARTITION, F.substring("date_id", 1, 4).cast("int"))
-    moved_years = [r[0] for r in old_fact.join(changed.select(F.col("old_id").alias("ville_id")),
-                                               "ville_id", "left_semi")
-                   .select(PARTITION).distinct().collect()]
+    moved_years = []
+    if not changed.isEmpty():
+        old_fact = store.read(STAR_GROUP, "fact_weather").withColumn(
+            PARTITION, F.substring("date_id", 1, 4).cast("int"))
+        moved_years = [r[0] for r in old_fact.join(
+            changed.select(F.col("old_id").alias("ville_id")), "ville_id", "left_semi")
+            .select(PARTITION).distinct().collect()]
     only_moved = [y for y in moved_years if y not in years]
 
-    rebuilt = star.fact_weather(daily, new_dim).select(*FACT_COLUMNS)
-    remapped = (old_fact.filter(_year_filter(F.col(PARTITION), only_moved))
-                .join(remap.select(F.col("old_id").alias("ville_id"), "new_id"), "ville_id", "left")
-                .withColumn("ville_id", F.coalesce("new_id", "ville_id"))
-                .select(*FACT_COLUMNS))
-    fact = rebuilt.unionByName(remapped).withColumn(
+    fact = star.fact_weather(daily, new_dim).select(*FACT_COLUMNS)
+    if only_moved:
+        remapped = (store.read(STAR_GROUP, "fact_weather", partitions=only_moved)
+                    .join(remap.select(F.col("old_id").alias("ville_id"), "new_id"), "ville_id",
+                          "left")
+                    .withColumn("ville_id", F.coalesce("new_id", "ville_id"))
+                    .select(*FACT_COLUMNS))
+        fact = fact.unionByName(remapped)
+    fact = fact.withColumn(
         PARTITION, F.substring("date_id", 1, 4).cast("int"))
     dates = (store.read(STAR_GROUP, "dim_temps").unionByName(star.dim_temps(daily))
              .dropDuplicates(["date_id"]))

@@ -75,14 +75,23 @@ class TableStore:
             return None
         return json.loads(self._read_text(f"{self.root}/{group}/{_COMMITS}/{names[-1]}"))
 
-    def read(self, group: str, name: str) -> DataFrame | None:
-        """The published table ``name`` of ``group``, or None when it was never published."""
+    def read(self, group: str, name: str, partitions: Iterable | None = None
+             ) -> DataFrame | None:
+        """The published table ``name`` of ``group``, or None when it was never published.
+
+        For a partitioned table, ``partitions`` limits the read to those partition
+        values: only their folders are listed and scanned.
+        """
         m = self.manifest(group)
         if m is None or name not in m["tables"]:
             return None
         entry = m["tables"][name]
         schema = T.StructType.fromJson(json.loads(entry["schema"]))
-        paths = list(entry["paths"].values())
+        if partitions is None:
+            paths = list(entry["paths"].values())
+        else:
+            wanted = {self._key(v) for v in partitions}
+            paths = [p for k, p in entry["paths"].items() if k in wanted]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

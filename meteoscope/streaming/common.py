@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteoscope.operators.latest import latest_per_key
@@ -42,20 +41,18 @@ def upsert_keyed(store: TableStore, group: str, name: str, rows: DataFrame,
                  extra: dict[str, DataFrame] | None = None) -> None:
     """Merge ``rows`` into the published table ``name``: one row per key, the greatest
     ``order`` tuple winning whole.  Only the partitions (``partition`` values) the
-    rows touch are read and rewritten; ``extra`` tables are committed with it."""
+    rows touch are read and rewritten; ``extra`` tables are committed with it.
+    A key always maps to one partition value, so merging within partitions is
+    merging the whole table."""
     rows = rows.withColumn(PARTITION, partition).persist()
     try:
         touched = [r[0] for r in rows.select(PARTITION).distinct().collect()]
         if not touched:
             return
-        stored = store.read(group, name)
+        stored = store.read(group, name, partitions=touched)
         base = rows
         if stored is not None:
-            old = stored.withColumn(PARTITION, partition)
-            keep = F.col(PARTITION).isin([t for t in touched if t is not None])
-            if None in touched:
-                keep = keep | F.col(PARTITION).isNull()
-            base = old.filter(keep).unionByName(rows)
+            base = stored.withColumn(PARTITION, partition).unionByName(rows)
         rest = [c for c in rows.columns if c not in keys and c != PARTITION]
         merged = (latest_per_key(base, list(keys), list(order), rest)
                   .withColumn(PARTITION, partition))
