@@ -70,3 +70,30 @@ def test_analysis_stream_follows_late_history_corrections(spark, data_dir, scrat
                                                   f"{scratch_dir}/ck", 2)
     want = current.climate_analysis(spark, root)
     assert diff_frames(got, want) is None
+
+
+def test_history_stream_survives_a_crash_after_publishing(spark, data_dir, scratch_dir,
+                                                        monkeypatch):
+    root = f"{data_dir}/sf0.001"
+    lines = read_landed(spark, root, "archive_rows")
+    landing, store, ckpt = (os.path.join(scratch_dir, d) for d in ("in", "store", "ckpt"))
+    _land(lines, landing, "file_name")
+    real_apply = history_stream.apply_lines
+    calls = []
+
+    def apply_then_crash(store_, batch_lines):
+        real_apply(store_, batch_lines)
+        calls.append(1)
+        if len(calls) == 1:
+            raise RuntimeError("simulated crash after the table was published")
+
+    monkeypatch.setattr(history_stream, "apply_lines", apply_then_crash)
+    try:
+        history_stream.stream_history(spark, landing, store, ckpt, 1)
+        crashed = False
+    except Exception:
+        crashed = True
+    assert crashed
+    monkeypatch.setattr(history_stream, "apply_lines", real_apply)
+    out = history_stream.stream_history(spark, landing, store, ckpt, 1)
+    assert _sorted(out) == _sorted(inputs.history_table(spark, root))
