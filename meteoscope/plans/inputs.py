@@ -14,14 +14,14 @@ def archive_lines(spark: SparkSession, root: str) -> DataFrame:
     return history.delivered_lines(read_landed(spark, root, "archive_rows"))
 
 
-def stored_history(spark: SparkSession, root: str) -> DataFrame:
+def delivered_history(spark: SparkSession, root: str) -> DataFrame:
     """Stored history over every delivery, with its ordering columns."""
     return history.upsert_history(archive_lines(spark, root))
 
 
 def history_table(spark: SparkSession, root: str) -> DataFrame:
     """Stored history as published: one row per (ville, date), eight columns."""
-    return history.history_view(stored_history(spark, root))
+    return history.history_view(delivered_history(spark, root))
 
 
 def snapshot_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -21,10 +21,11 @@ from meteoscope.session import shared_dir
 from meteoscope.sources import payloads, snapshot_files
 from meteoscope.sources.landing import read_landed
 from meteoscope.streaming.common import PARTITION
+from meteoscope.streaming.history_stream import GROUP as HISTORY_GROUP
 from meteoscope.streaming.history_stream import apply_lines, stored_history
 
-HISTORY_GROUP, CURRENT_GROUP, ANALYSIS_GROUP, STAR_GROUP = (
-    "history", "current", "analysis", "star")
+# Groups committed together; history shares its group with the streaming upsert.
+CURRENT_GROUP, ANALYSIS_GROUP, STAR_GROUP = "current", "analysis", "star"
 
 # Every table the daily run publishes, with the group it is committed in.
 REQUIRED_TABLES = [
