@@ -102,17 +102,18 @@ def coverage(history: DataFrame) -> DataFrame:
 def delivery_summary(lines: DataFrame) -> DataFrame:
     """Per delivery: lines, distinct lines, cities, city-days and first-time city-days.
 
-    Built from small aggregates: distinct lines per delivery, then distinct keys
-    per delivery, then each key's first delivery, so no step multiplies rows.
+    Built from small aggregates with fixed-width buffers: distinct lines per
+    delivery (copies of a line share its city and day, so those join the key),
+    then distinct keys per delivery, and each key's first delivery straight from
+    the lines, so every step combines map-side and none multiplies rows.
     """
-    per_line = (lines.groupBy("batch_id", "file_name", "line_no")
-                .agg(F.count(F.lit(1)).alias("_copies"), F.first("ville").alias("ville"),
-                     F.first("date").alias("date"),
+    per_line = (lines.groupBy("batch_id", "file_name", "line_no", *KEY)
+                .agg(F.count(F.lit(1)).alias("_copies"),
                      F.min("date_import").alias("_first"), F.max("date_import").alias("_last")))
     per_key = (per_line.groupBy("batch_id", *KEY)
                .agg(F.sum("_copies").alias("_lines"), F.count(F.lit(1)).alias("_distinct"),
                     F.min("_first").alias("_first"), F.max("_last").alias("_last")))
-    first_batch = (per_key.groupBy(*KEY).agg(F.min("batch_id").alias("batch_id"))
+    first_batch = (lines.groupBy(*KEY).agg(F.min("batch_id").alias("batch_id"))
                    .groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_keys")))
     per_batch = (per_key.groupBy("batch_id")
                  .agg(F.sum("_lines").alias("lines"), F.sum("_distinct").alias("distinct_lines"),
