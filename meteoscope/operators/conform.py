@@ -73,7 +73,10 @@ def unify_sources(current: DataFrame, history: DataFrame) -> DataFrame:
     The winner is kept whole.  Rows without a date are left out.
     """
     shared = [c for c in DAILY_COLUMNS if c != "precipitation"]
-    cur = _current_daily(current).select(
+    # Hash-partitioning the (small) current side on the output key lets the union keep
+    # the (ville, date) partitioning of the history upsert, so history is not shuffled
+    # a second time for this ranking.
+    cur = _current_daily(current).repartition("ville", "date").select(
         *shared, F.col("precipitation_current").alias("precipitation"),
         F.lit(CURRENT_RANK).alias("_rank"), F.col("date_donnees").isNull().alias("_late"),
         "date_donnees", "timestamp_donnees")
