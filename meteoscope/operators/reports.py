@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -170,23 +171,31 @@ def slice_fact(fd: DataFrame, villes: Sequence[str] | DataFrame,
 
 
 def scorecard(fd: DataFrame, cities_dim: DataFrame, history_stats: DataFrame) -> DataFrame:
-    """One row per city combining the four rankings, rainy days and the stability index."""
-    stab = stability_stats(fd)
+    """One row per city combining the four rankings, rainy days and the stability index.
+
+    The per-city aggregates are joined into one table of one row per city, kept on
+    the executors, so the four rankings read it instead of recomputing the
+    city-day rows each time.
+    """
+    per_city = (stability_stats(fd)
+                .join(mean_of_yearly_means(fd), "ville", "full")
+                .join(warming_trend(fd), "ville", "full")
+                .join(rainy_days(fd).select("ville", "jours_pluie"), "ville", "full")
+                .persist(StorageLevel.MEMORY_AND_DISK))
     ranks = [
-        rank(stab, "temperature_std", descending=False, name="rang_stabilite"),
-        rank(mean_of_yearly_means(fd), "temperature_annuelle_moyenne", descending=True,
-             name="rang_chaleur"),
-        rank(warming_trend(fd), "pente", descending=True, name="rang_tendance"),
-        rank(stab, "amplitude_moyenne", descending=True, name="rang_amplitude"),
+        rank(per_city, "temperature_std", descending=False, name="rang_stabilite"),
+        rank(per_city, "temperature_annuelle_moyenne", descending=True, name="rang_chaleur"),
+        rank(per_city, "pente", descending=True, name="rang_tendance"),
+        rank(per_city, "amplitude_moyenne", descending=True, name="rang_amplitude"),
     ]
     index = history_stats.select(
         "ville", stability_index(variability_index("temp_max_std", "temp_min_std"))
         .alias("stabilite_climatique"))
-    out = cities_dim.select("ville", "pays")
+    out = cities_dim.select("ville", "pays").join(per_city.select("ville", "jours_pluie"),
+                                                  "ville", "left")
     for r in ranks:
-        out = out.join(r.drop(*[c for c in r.columns if c not in ("ville",) and
-                                not c.startswith("rang_")]), "ville", "left")
-    out = out.join(rainy_days(fd).select("ville", "jours_pluie"), "ville", "left")
+        out = out.join(r.select("ville", *[c for c in r.columns if c.startswith("rang_")]),
+                       "ville", "left")
     out = out.join(index, "ville", "left")
     return out.select("ville", "pays", "rang_stabilite", "rang_chaleur", "rang_tendance",
                       "rang_amplitude", "jours_pluie", "stabilite_climatique")
