@@ -22,3 +22,12 @@ def test_flagship_scan_reads_only_needed_columns(spark, data_dir):
                      if "archive_rows" in line and "ReadSchema" in line]
     assert history_scans and all("date_import" not in s.split("ReadSchema")[1]
                                  for s in history_scans)
+
+
+def test_city_dimension_join_is_broadcast_once_sizes_are_known(spark, data_dir):
+    from meteoscope.plans import star
+    df = star.build_star_schema(spark, f"{data_dir}/sf0.001")
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in final and "BroadcastHashJoin" in final
+    assert "SortMergeJoin" not in final
