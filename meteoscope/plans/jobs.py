@@ -119,18 +119,23 @@ def published_history(store: TableStore) -> DataFrame:
 
 
 def publish_daily_tables(spark: SparkSession, landing: str, out: Outputs,
-                         archive_lines: DataFrame | None = None) -> TableStore:
+                         archive_lines: DataFrame | None = None,
+                         side_outputs: bool = True) -> TableStore:
     """Merge snapshots, upsert history, export it per city, and publish the analysis and
     the star schema; each group is committed only after all of its tables are written.
 
     ``archive_lines`` (stored form) defaults to every landed archive line; lines of
-    delivery files already applied to the published history are skipped.
+    delivery files already applied to the published history are skipped.  With
+    ``side_outputs=False`` the snapshot file report and the per-city history export
+    are not written (the published tables are the same).
     """
     store = TableStore(spark, out.store)
     if archive_lines is None:
         archive_lines = history.delivered_lines(read_landed(spark, landing, "archive_rows"))
     snapshot_lines = read_landed(spark, landing, "snapshot_rows")
-    snapshot_files.file_report(snapshot_lines).write.mode("overwrite").parquet(out.snapshot_files)
+    if side_outputs:
+        (snapshot_files.file_report(snapshot_lines).write.mode("overwrite")
+         .parquet(out.snapshot_files))
     current_global = current.merge_snapshots(snapshot_files.typed_lines(snapshot_lines))
     store.publish(CURRENT_GROUP, {"current_global": current_global})
 
@@ -140,8 +145,9 @@ def publish_daily_tables(spark: SparkSession, landing: str, out: Outputs,
     hist = store.read(HISTORY_GROUP, "historical_global")
     cur = store.read(CURRENT_GROUP, "current_global")
 
-    export = hist.select(city_slug("ville").alias("slug"), *HISTORY_COLUMNS)
-    _overwrite_partitions(_by_slug_and_date(export), out.history_by_city, "slug", fmt="csv")
+    if side_outputs:
+        export = hist.select(city_slug("ville").alias("slug"), *HISTORY_COLUMNS)
+        _overwrite_partitions(_by_slug_and_date(export), out.history_by_city, "slug", fmt="csv")
 
     store.publish(ANALYSIS_GROUP, {"climate_analysis": indicators.climate_analysis(cur, hist)})
     publish_star(spark, store, cur, hist, read_landed(spark, landing, "cities"))
@@ -199,4 +205,5 @@ def validate_outputs(spark: SparkSession, root: str) -> DataFrame:
     """Publish the daily tables built from ``root`` into a fresh output folder and report,
     per required table, its published rows; raises naming any table that is not ok."""
     out = Outputs(f"{shared_dir(spark)}/meteoscope-run-{new_version()}")
-    return validate(spark, publish_daily_tables(spark, root, out), raise_on_failure=True)
+    store = publish_daily_tables(spark, root, out, side_outputs=False)
+    return validate(spark, store, raise_on_failure=True)
