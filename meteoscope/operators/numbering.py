@@ -32,14 +32,16 @@ def number_rows(
     order: Sequence[Column],
     name: str,
     *,
-    rows_per_range: int = ROWS_PER_RANGE,
+    rows_per_range: int | None = None,
 ) -> DataFrame:
     """Add ``name`` (int): the 1-based position of each row in ``order``.
 
     ``order`` must be a total order (ties broken by a unique column), and each
     item is an ascending key; express descending or NULLS LAST orders through the
-    key values (for example ``(x IS NULL, -x)``).
+    key values (for example ``(x IS NULL, -x)``).  ``rows_per_range`` (default
+    ``ROWS_PER_RANGE``) bounds the rows numbered by one task.
     """
+    rows_per_range = rows_per_range or ROWS_PER_RANGE
     key_fields = [c.alias(f"_k{i}") for i, c in enumerate(order)]
     keyed = df.withColumn("_key", F.struct(*key_fields)).persist(StorageLevel.MEMORY_AND_DISK)
     n = keyed.count()
