@@ -154,3 +154,17 @@ def city_history_stats(history: DataFrame) -> DataFrame:
         aggs += [F.avg(m).alias(f"{m}_moyenne"),
                  F.coalesce(F.sum(m), F.lit(0.0)).alias(f"{m}_totale")]
     return history.groupBy("ville").agg(*aggs)
+
+
+def gaps(history: DataFrame) -> DataFrame:
+    """Per city, each run of calendar days missing inside its stored span: the first and
+    last missing day and the run's length.  Each stored day is compared with the next
+    stored day of its city; the window holds one row per city-day, so its size per city
+    is bounded by the calendar, not by the number of deliveries."""
+    nxt = F.lead("date").over(Window.partitionBy("ville").orderBy("date"))
+    days = (history.filter(F.col("ville").isNotNull() & F.col("date").isNotNull())
+            .select("ville", "date", nxt.alias("_next")))
+    return (days.filter(F.datediff("_next", "date") > 1)
+            .select("ville", F.date_add("date", 1).alias("first_missing"),
+                    F.date_sub("_next", 1).alias("last_missing"),
+                    (F.datediff("_next", "date") - 1).cast("bigint").alias("days")))

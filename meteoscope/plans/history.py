@@ -77,3 +77,8 @@ def export_history_by_city(spark: SparkSession, root: str) -> DataFrame:
     """History with the city slug that names its export folder."""
     h = history_table(spark, root)
     return h.select(city_slug("ville").alias("slug"), *HISTORY_COLUMNS)
+
+
+def history_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per city, each run of missing calendar days inside its stored history."""
+    return ops.gaps(history_table(spark, root))

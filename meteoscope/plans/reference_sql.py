@@ -575,3 +575,10 @@ runs AS (
     GROUP BY ville, grp)
 SELECT ville, jours AS jours_secs, debut, fin FROM runs
 QUALIFY row_number() OVER (PARTITION BY ville ORDER BY jours DESC, debut) = 1"""
+
+HISTORY_GAPS_SQL = _H + """
+SELECT ville, date + 1 AS first_missing, next_date - 1 AS last_missing,
+       CAST(next_date - date - 1 AS BIGINT) AS days
+FROM (SELECT ville, date, lead(date) OVER (PARTITION BY ville ORDER BY date) AS next_date
+      FROM history WHERE ville IS NOT NULL AND date IS NOT NULL)
+WHERE next_date - date > 1"""

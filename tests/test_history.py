@@ -75,3 +75,14 @@ def test_delivery_without_an_optional_measure_aligns_by_name(spark):
     no_snow = full.drop("neige").select(*reordered)
     row = history.upsert_history(history.delivered_lines(no_snow)).first()
     assert row.neige is None and row.temp_max == 20.0
+
+
+def test_gaps_add_up_to_missing_days(spark, data_dir):
+    from meteoscope.plans import history as plans
+    root = f"{data_dir}/odd"
+    missing = {r.ville: r.missing_days for r in plans.history_coverage(spark, root).collect()
+               if r.ville is not None}
+    totals = {}
+    for r in plans.history_gaps(spark, root).collect():
+        totals[r.ville] = totals.get(r.ville, 0) + r.days
+    assert {v: totals.get(v, 0) for v in missing} == missing

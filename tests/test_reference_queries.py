@@ -61,6 +61,7 @@ CASES = [
     (history.city_baselines, sql.CITY_BASELINES_SQL),
     (reports.record_days, sql.RECORD_DAYS_SQL),
     (reports.longest_dry_spell, sql.LONGEST_DRY_SPELL_SQL),
+    (history.history_gaps, sql.HISTORY_GAPS_SQL),
 ]
 
 
