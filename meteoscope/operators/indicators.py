@@ -28,6 +28,17 @@ def climate_analysis(current: DataFrame, history: DataFrame) -> DataFrame:
     return current.join(city_baseline(history), "ville", "left").select(*ANALYSIS_COLUMNS)
 
 
+def monthly_normals(history: DataFrame) -> DataFrame:
+    """Per city and calendar month (any year): mean and sample deviation of the daily
+    mid-range temperature over days with both extremes known."""
+    return (history.filter(F.col("temp_max").isNotNull() & F.col("temp_min").isNotNull()
+                           & F.col("ville").isNotNull() & F.col("date").isNotNull())
+            .withColumn("_mid", midrange("temp_max", "temp_min"))
+            .groupBy("ville", F.month("date").alias("mois"))
+            .agg(F.avg("_mid").alias("normale"), F.stddev_samp("_mid").alias("ecart_type"),
+                 F.count(F.lit(1)).alias("jours")))
+
+
 def current_anomaly(current: DataFrame, history: DataFrame) -> DataFrame:
     """Each snapshot against its city's normal for the same calendar month.
 
@@ -35,10 +46,8 @@ def current_anomaly(current: DataFrame, history: DataFrame) -> DataFrame:
     years; it is aggregated per (ville, month) before the join, so the join side
     has at most twelve rows per city.
     """
-    normals = (history.filter(F.col("temp_max").isNotNull() & F.col("temp_min").isNotNull())
-               .withColumn("_mid", midrange("temp_max", "temp_min"))
-               .groupBy("ville", F.month("date").alias("_mois"))
-               .agg(F.avg("_mid").alias("normale"), F.stddev_samp("_mid").alias("ecart_type")))
+    normals = monthly_normals(history).select(
+        "ville", F.col("mois").alias("_mois"), "normale", "ecart_type")
     snaps = (current.filter(F.col("ville").isNotNull() & F.col("date_donnees").isNotNull())
              .select("ville", "date_donnees", "temperature",
                      F.month("date_donnees").alias("_mois")))

@@ -35,6 +35,11 @@ def current_anomaly(spark: SparkSession, root: str) -> DataFrame:
     return indicators.current_anomaly(current_table(spark, root), history_table(spark, root))
 
 
+def city_monthly_normals(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and calendar month: the normal daily temperature and its spread."""
+    return indicators.monthly_normals(history_table(spark, root))
+
+
 def _current_parsed(spark: SparkSession, root: str) -> DataFrame:
     return payloads.parse_current(read_landed(spark, root, "current_payloads"))
 

@@ -582,3 +582,10 @@ SELECT ville, date + 1 AS first_missing, next_date - 1 AS last_missing,
 FROM (SELECT ville, date, lead(date) OVER (PARTITION BY ville ORDER BY date) AS next_date
       FROM history WHERE ville IS NOT NULL AND date IS NOT NULL)
 WHERE next_date - date > 1"""
+
+CITY_MONTHLY_NORMALS_SQL = _H + """
+SELECT ville, CAST(month(date) AS INTEGER) AS mois, avg((temp_max + temp_min) / 2) AS normale,
+       stddev_samp((temp_max + temp_min) / 2) AS ecart_type, count(*) AS jours
+FROM history
+WHERE temp_max IS NOT NULL AND temp_min IS NOT NULL AND ville IS NOT NULL AND date IS NOT NULL
+GROUP BY ville, month(date)"""

@@ -62,6 +62,7 @@ CASES = [
     (reports.record_days, sql.RECORD_DAYS_SQL),
     (reports.longest_dry_spell, sql.LONGEST_DRY_SPELL_SQL),
     (history.history_gaps, sql.HISTORY_GAPS_SQL),
+    (current.city_monthly_normals, sql.CITY_MONTHLY_NORMALS_SQL),
 ]
 
 
