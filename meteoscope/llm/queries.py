@@ -13,6 +13,7 @@ from meteoscope.llm import (
     byte_bpe,
     embedding_join,
     line_dedup,
+    lm_scores,
     near_dedup,
     quality_rules,
     secret_scan,
@@ -124,3 +125,8 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose three-word shingles are at least 85 % the same."""
     return near_dedup.near_duplicates(read_table(spark, root, "documents"), width=3,
                                       threshold=0.85).drop("version")
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How well the words of each document follow each other, judged by the rest of the corpus."""
+    return lm_scores.score_documents(read_table(spark, root, "documents"))
