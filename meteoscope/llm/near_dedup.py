@@ -20,8 +20,10 @@ from meteoscope.llm.tables import stored
 
 GROUP_HASHES = 2
 RECALL = 0.9998
-BLOCK = 512
-_SLAB = 1 << 14
+BLOCK_ROWS = 2048
+BLOCK_SHINGLES = 1 << 21
+NEEDED_CELLS = 1 << 22
+_SLAB = 1 << 12
 
 
 def groups_needed(threshold: float, recall: float = RECALL) -> int:
@@ -153,23 +155,29 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     nodes = sketches.join(firsts.select(
         *same, F.col("first.id").alias("id"), F.col("first.version").alias("version")),
         [*same, "id", "version"], "left_semi")
-    keys = nodes.select("id", "version", F.explode(F.flatten(F.transform(
+    keys = nodes.select("id", "version", "n", F.explode(F.flatten(F.transform(
         "left", lambda x, i: F.transform("right", lambda y, j: F.xxhash64(x, y, i, j)))))
         .alias("bucket"))
-    # Buckets with the same members, by count and sums of their hashes, are compared once.
+    # Buckets with the same members, by count, sizes and hashes, are compared once.
     member = F.xxhash64("id", "version")
     buckets = (keys.groupBy("bucket").agg(
-        F.count("*").alias("n"), F.bit_xor(member).alias("x"), F.min(member).alias("y"),
-        F.max(member).alias("z")).where("n > 1")
-        .groupBy("n", "x", "y", "z").agg(F.min("bucket").alias("bucket")))
-    buckets = stored(buckets.select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("g")))
+        F.count("*").alias("rows"), F.sum("n").alias("shingles"), F.bit_xor(member).alias("x"))
+        .where("rows > 1").groupBy("rows", "shingles", "x").agg(F.min("bucket").alias("bucket")))
+    buckets = stored(buckets.select("bucket", F.greatest(
+        F.ceil(F.col("rows") / BLOCK_ROWS), F.ceil(F.col("shingles") / BLOCK_SHINGLES))
+        .cast("int").alias("g")))
     block = F.pmod(member, F.col("g")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("g") - 1))
     members = (keys.join(buckets, "bucket").withColumn("block", block).withColumn("other", other)
                .select("id", "version", "bucket", F.least("block", "other").alias("x"),
                        F.greatest("block", "other").alias("y"),
                        (F.col("block") > F.col("other")).cast("int").alias("side")))
-    links = (members.join(texts, ["id", "version"])
+    members = stored(members)
+    # A coarse filter of fixed size: most texts share no bucket and need not be exchanged.
+    cell = F.pmod(F.xxhash64("id", "version"), F.lit(NEEDED_CELLS)).cast("int")
+    needed = texts.withColumn("cell", cell).join(
+        F.broadcast(members.select(cell.alias("cell")).distinct()), "cell", "left_semi")
+    links = (members.join(needed.drop("cell"), ["id", "version"])
              .select("bucket", "x", "y", "side", "id", "text")
              .repartition("bucket", "x", "y").sortWithinPartitions("bucket", "x", "y")
              .mapInPandas(link_members(threshold, width), "a long, b long"))
