@@ -38,8 +38,9 @@ def parse_double(c: Column | str) -> Column:
 
 
 def parse_integer(c: Column | str, kind: str = "int") -> Column:
-    """Integer spelled by the trimmed text, NULL otherwise (including out of range)."""
-    t = F.trim(_col(c))
+    """Whole number spelled by the trimmed text (``65`` or ``65.0``), NULL otherwise
+    (including out of range)."""
+    t = F.regexp_replace(F.trim(_col(c)), r"\.0+$", "")
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast(kind))
 
 

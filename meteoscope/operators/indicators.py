@@ -51,8 +51,9 @@ def current_anomaly(current: DataFrame, history: DataFrame) -> DataFrame:
     snaps = (current.filter(F.col("ville").isNotNull() & F.col("date_donnees").isNotNull())
              .select("ville", "date_donnees", "temperature",
                      F.month("date_donnees").alias("_mois")))
-    anomalie = F.col("temperature") - F.col("normale")
-    z = F.when(F.col("ecart_type") != 0, F.try_divide(anomalie, F.col("ecart_type")))
+    # A normal without spread rests on too few days to measure a difference against.
+    anomalie = F.when(F.col("ecart_type") != 0, F.col("temperature") - F.col("normale"))
+    z = F.try_divide(anomalie, F.col("ecart_type"))
     return (snaps.join(normals, ["ville", "_mois"], "left")
             .select("ville", "date_donnees", "temperature", "normale", "ecart_type",
                     anomalie.alias("anomalie"), z.alias("z")))

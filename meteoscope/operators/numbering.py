@@ -1,80 +1,46 @@
 """Consecutive 1-based numbering of rows in a total order, without a single task.
 
-A window with an ORDER BY and no PARTITION BY moves every row into one task, so
-it is used only when a count proves the rows fit one task.  Otherwise rows are
-cut into ranges of the order key (boundaries taken from a seeded sample, so the
-cut is deterministic), numbered inside each range with a partitioned window, and
-shifted by the running count of the ranges before them.  Only the range
-boundaries and one count per range pass through the driver or a broadcast, and
-both are bounded by the number of ranges.
+A window with an ORDER BY and no PARTITION BY moves every row into one task.  Here the
+rows are sorted over ranges of the order key and stored with their place in their range;
+a row's number is that place after the rows of all earlier ranges.  Only one count for
+each range is gathered, and every number of rows takes the same path.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-ROWS_PER_RANGE = 200_000
-_SAMPLE_PER_RANGE = 64
+from meteoscope.scratch import stored
 
+_PLACE_BITS = 33
 
-def _literal_struct(row, schema: T.StructType) -> Column:
-    return F.struct(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields])
 
-
-def number_rows(
-    df: DataFrame,
-    order: Sequence[Column],
-    name: str,
-    *,
-    rows_per_range: int | None = None,
-) -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[Column], name: str, *,
+                ranges: int | None = None) -> DataFrame:
     """Add ``name`` (int): the 1-based position of each row in ``order``.
 
     ``order`` must be a total order (ties broken by a unique column), and each
     item is an ascending key; express descending or NULLS LAST orders through the
-    key values (for example ``(x IS NULL, -x)``).  ``rows_per_range`` (default
-    ``ROWS_PER_RANGE``) bounds the rows numbered by one task.
+    key values (for example ``(x IS NULL, -x)``).  Spark chooses the number of
+    ``ranges`` from the size of the data unless one is given.
     """
-    rows_per_range = rows_per_range or ROWS_PER_RANGE
-    key_fields = [c.alias(f"_k{i}") for i, c in enumerate(order)]
-    keyed = df.withColumn("_key", F.struct(*key_fields)).persist(StorageLevel.MEMORY_AND_DISK)
-    n = keyed.count()
-    ranges = max(1, math.ceil(n / rows_per_range))
-    if ranges == 1:
-        # The count proves the rows fit one task: number them there directly.
-        return (keyed.withColumn(name, F.row_number().over(Window.orderBy("_key")).cast("int"))
-                .drop("_key"))
-    fraction = min(1.0, ranges * _SAMPLE_PER_RANGE / n)
-    sample = (keyed.select("_key").sample(fraction=fraction, seed=17)
-              .orderBy("_key").collect())
-    key_type = keyed.schema["_key"].dataType
-    step = len(sample) / ranges
-    bounds = sorted({int(i * step) for i in range(1, ranges)} - {0})
-    bucket = sum(
-        (F.when(F.col("_key") >= _literal_struct(sample[i]["_key"], key_type), 1).otherwise(0)
-         for i in bounds),
-        F.lit(0),
-    )
-    tagged = keyed.withColumn("_range", bucket)
-    counts = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_range",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    inner = F.row_number().over(Window.partitionBy("_range").orderBy("_key"))
-    return (tagged.withColumn("_pos", inner)
-            .join(F.broadcast(offsets), "_range")
-            .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("int"))
-            .drop("_key", "_range", "_pos", "_offset"))
+    key = F.struct(*[c.alias(f"_k{i}") for i, c in enumerate(order)])
+    by = ["_key"] if ranges is None else [ranges, "_key"]
+    placed = stored(df.withColumn("_key", key).repartitionByRange(*by)
+                    .sortWithinPartitions("_key").drop("_key")
+                    .withColumn("_id", F.monotonically_increasing_id()))
+    # The id holds the range's number above bit 33 and the place in the range below.
+    placed = (placed.withColumn("_range", F.shiftright("_id", _PLACE_BITS))
+              .withColumn("_place", F.col("_id").bitwiseAND((1 << _PLACE_BITS) - 1)))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_range").agg(F.count("*").alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (placed.join(F.broadcast(offsets), "_range")
+            .withColumn(name, (F.col("_offset") + F.col("_place") + 1).cast("int"))
+            .drop("_range", "_place", "_id", "_offset"))
 
 
 def rank_column(value: Column, tie: Column, *, descending: bool) -> list[Column]:

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoscope.functions import stability_index, variability_index
 from meteoscope.operators.numbering import number_rows, rank_column
+from meteoscope.scratch import stored
 
 METRICS = ("temperature", "temp_max", "temp_min", "amplitude", "precipitation")
 DEFAULT_YEARS = (2022, 2023, 2024, 2025, 2026)
@@ -173,15 +173,14 @@ def slice_fact(fd: DataFrame, villes: Sequence[str] | DataFrame,
 def scorecard(fd: DataFrame, cities_dim: DataFrame, history_stats: DataFrame) -> DataFrame:
     """One row per city combining the four rankings, rainy days and the stability index.
 
-    The per-city aggregates are joined into one table of one row per city, kept on
-    the executors, so the four rankings read it instead of recomputing the
+    The per-city aggregates are joined into one stored table of one row per city, so the four rankings read it instead of recomputing the
     city-day rows each time.
     """
-    per_city = (stability_stats(fd)
-                .join(mean_of_yearly_means(fd), "ville", "full")
-                .join(warming_trend(fd), "ville", "full")
-                .join(rainy_days(fd).select("ville", "jours_pluie"), "ville", "full")
-                .persist(StorageLevel.MEMORY_AND_DISK))
+    per_city = stored(
+        stability_stats(fd)
+        .join(mean_of_yearly_means(fd), "ville", "full")
+        .join(warming_trend(fd), "ville", "full")
+        .join(rainy_days(fd).select("ville", "jours_pluie"), "ville", "full"))
     ranks = [
         rank(per_city, "temperature_std", descending=False, name="rang_stabilite"),
         rank(per_city, "temperature_annuelle_moyenne", descending=True, name="rang_chaleur"),

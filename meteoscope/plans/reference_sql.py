@@ -238,7 +238,7 @@ normals AS (
     FROM history WHERE temp_max IS NOT NULL AND temp_min IS NOT NULL
     GROUP BY ville, month(date))
 SELECT c.ville, c.date_donnees, c.temperature, n.normale, n.ecart_type,
-       c.temperature - n.normale AS anomalie,
+       CASE WHEN n.ecart_type <> 0 THEN c.temperature - n.normale END AS anomalie,
        CASE WHEN n.ecart_type <> 0 THEN (c.temperature - n.normale) / n.ecart_type END AS z
 FROM current_snap c LEFT JOIN normals n ON c.ville = n.ville AND month(c.date_donnees) = n.mo
 WHERE c.ville IS NOT NULL AND c.date_donnees IS NOT NULL"""

@@ -118,7 +118,8 @@ def read_archive_folder(spark: SparkSession, folder: str, batch_id: int,
 
 def write_csv(df: DataFrame, path: str, *partition_by: str) -> None:
     """Replace ``path`` with ``df`` as CSV files with a header (one folder per partition value)."""
-    writer = df.write.mode("overwrite").option("header", "true")
+    writer = (df.write.mode("overwrite").option("header", "true")
+              .option("partitionOverwriteMode", "static"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

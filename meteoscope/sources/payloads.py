@@ -43,7 +43,7 @@ def _parse(body: Column, schema) -> Column:
 def _not_an_object(body: Column, parsed: Column) -> Column:
     """Body missing, or not a JSON object (truncated text included)."""
     unparsed = parsed.getField(CORRUPT).isNotNull()
-    return body.isNull() | (unparsed & F.json_object_keys(body).isNull())
+    return body.isNull() | (F.trim(body) == "") | (unparsed & F.json_object_keys(body).isNull())
 
 
 def parse_current(payloads: DataFrame) -> DataFrame:

@@ -16,22 +16,19 @@ GROUP, TABLE = "history", "history_stored"
 def apply_lines(store: TableStore, lines: DataFrame) -> None:
     """Upsert delivered lines (stored form) into the published history.
 
-    Lines of delivery files already applied are skipped, and the upsert itself is
-    idempotent, so replaying a file changes nothing.
+    The latest delivery of a city-day wins whatever the order of arrival, so a file's
+    lines may come in any number of batches and applying lines again changes nothing.
     """
-    applied = store.read(GROUP, "applied_files")
-    if applied is not None:
-        lines = lines.join(applied, "file_name", "left_anti")
-    files = lines.select("file_name").distinct()
-    if applied is not None:
-        files = applied.unionByName(files).distinct()
-    upsert_keyed(store, GROUP, TABLE, lines, history.KEY, history.HISTORY_ORDER,
-                 F.year("date"), extra={"applied_files": files})
+    upsert_keyed(store, GROUP, TABLE, lines, history.KEY, history.HISTORY_ORDER, F.year("date"))
 
 
-def stored_history(store: TableStore) -> DataFrame | None:
+def stored_history(store: TableStore) -> DataFrame:
+    """The published history; empty, with its columns, before the first delivery."""
     stored = store.read(GROUP, TABLE)
-    return None if stored is None else history.history_view(stored)
+    if stored is None:
+        none = store.spark.createDataFrame([], ARCHIVE_ROWS)
+        stored = history.upsert_history(history.delivered_lines(none))
+    return history.history_view(stored)
 
 
 def stream_history(spark: SparkSession, landing: str, store_root: str, checkpoint: str,

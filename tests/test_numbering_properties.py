@@ -1,9 +1,12 @@
 """Distributed row numbering equals a brute-force sort, for any input and range size."""
 
+from functools import partial
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from meteoscope.operators import reports
+from meteoscope.operators.numbering import number_rows
 
 rows = st.lists(
     st.tuples(st.text(alphabet="abÉé z", min_size=1, max_size=4),
@@ -20,10 +23,9 @@ def _expected(data, descending):
 
 @settings(max_examples=12, deadline=None,
           suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(data=rows, descending=st.booleans(), per_range=st.integers(1, 25))
-def test_rank_matches_sorting(spark, data, descending, per_range, monkeypatch):
-    from meteoscope.operators import numbering
-    monkeypatch.setattr(numbering, "ROWS_PER_RANGE", per_range)
+@given(data=rows, descending=st.booleans(), ranges=st.integers(1, 25))
+def test_rank_matches_sorting(spark, data, descending, ranges, monkeypatch):
+    monkeypatch.setattr(reports, "number_rows", partial(number_rows, ranges=ranges))
     df = spark.createDataFrame(data, "ville string, x double")
     ranked = reports.rank(df, "x", descending=descending)
     got = {r.ville: r.rang for r in ranked.collect()}

@@ -93,7 +93,7 @@ def test_numbering_across_many_ranges_equals_a_sorted_count(spark):
     names = list({"".join(rng.choice("abcÉé z") for _ in range(rng.randint(1, 6)))
                   for _ in range(3000)})
     df = spark.createDataFrame([(n,) for n in names], "ville string")
-    got = {r.ville: r.n for r in number_rows(df, [F.col("ville")], "n", rows_per_range=100)
+    got = {r.ville: r.n for r in number_rows(df, [F.col("ville")], "n", ranges=7)
            .collect()}
     expected = {v: i + 1 for i, v in enumerate(sorted(names, key=lambda s: s.encode("utf-8")))}
     assert got == expected

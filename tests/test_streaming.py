@@ -29,6 +29,13 @@ def test_history_stream_with_late_files_restart_and_replay(spark, data_dir, scra
     history_stream.stream_history(spark, landing, store, ckpt, 2)
     expected = _sorted(inputs.history_table(spark, root))
     _land(lines.filter(F.col("batch_id") > mid), landing, "file_name", files=1)
+    halves = lines.filter(F.col("line_no") % 2 == 0), lines.filter(F.col("line_no") % 2 == 1)
+    for half in halves:
+        # Every source file arrives in two parts, in batches of their own.
+        _land(half, f"{landing}-parts", "file_name", files=1)
+        parts = history_stream.stream_history(spark, f"{landing}-parts", f"{store}-parts",
+                                              f"{ckpt}-parts")
+    assert _sorted(parts) == expected
     out = history_stream.stream_history(spark, landing, store, ckpt)
     assert _sorted(out) == expected
 
