@@ -55,7 +55,7 @@ def find_splitters(keyed: DataFrame, shards: int, tolerance: float,
             edge, error = min(((c, targets[i] - below), (c + 1, below + n - targets[i])),
                               key=lambda e: e[1])
             if error <= allowed or bits == KEY_BITS:
-                found[i] = edge << (KEY_BITS - bits)
+                found[i] = min(edge << (KEY_BITS - bits), (1 << KEY_BITS) - 1)
                 del inside[i]
             else:
                 inside[i] = (c, below)

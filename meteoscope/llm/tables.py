@@ -1,28 +1,13 @@
-"""Intermediate tables in the cluster's shared folder, and row identity."""
+"""Row identity by content, and intermediate tables."""
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meteoscope.session import shared_dir
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to a new folder under the shared folder and read back.
+from meteoscope.scratch import stored
 
-    It is computed once, later steps survive lost executors without repeating it, and
-    Spark knows its true size when it plans joins.  The folder goes when the
-    application ends.
-    """
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/llm-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["digest", "stored"]
 
 
 def digest(*columns: Column | str) -> Column:
