@@ -82,19 +82,22 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 
 def spanning_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tuple]:
-    """Few links (a, b) that connect the same ids as all the links of a boolean matrix.
+    """Links (a, b) that connect the same ids as a boolean matrix, fewer than there are ids.
 
     ``left`` and ``right`` name its rows and columns.
     """
-    out, fresh = [], np.ones(len(right), bool)
-    owner = np.full(len(right), -1)
-    for i in np.flatnonzero(linked.any(axis=1)):
-        hit = linked[i]
-        new = np.flatnonzero(hit & fresh)
-        # A column seen before already leads to an earlier row: one link to each such row.
-        rows = np.unique(owner[hit & ~fresh])
-        out += [(left[i], right[j]) for j in new] + [(left[i], left[k]) for k in rows]
-        owner[new], fresh[new] = i, False
+    out, rows, columns = [], linked.any(axis=1), linked.any(axis=0)
+    while rows.any():
+        edge = np.flatnonzero(rows)[:1]
+        rows[edge], group = False, [left[edge]]
+        while len(edge):
+            met = np.flatnonzero(linked[edge].any(axis=0) & columns)
+            columns[met] = False
+            edge = np.flatnonzero(linked[:, met].any(axis=1) & rows)
+            rows[edge] = False
+            group += [right[met], left[edge]]
+        first, *others = np.unique(np.concatenate(group))
+        out += [(first, other) for other in others]
     return out
 
 
