@@ -106,3 +106,23 @@ def source_overlap(current: DataFrame, history: DataFrame) -> DataFrame:
             .agg(F.sum("_cur").cast("bigint").alias("current_days"),
                  F.sum("_hist").cast("bigint").alias("historical_days"),
                  F.sum(F.col("_cur") * F.col("_hist")).cast("bigint").alias("shared_days")))
+
+
+def source_bias(current: DataFrame, history: DataFrame) -> DataFrame:
+    """Per city: how far current readings stray from the historical values they replace.
+
+    Compares the current row that :func:`unify_sources` keeps with the historical row of the
+    same day; each figure covers the days on which both values are known.
+    """
+    rest = ["temperature", "precipitation_current"]
+    kept = latest_per_key(
+        _current_daily(current).withColumn("_late", F.col("date_donnees").isNull()),
+        ["ville", "date"], ["_late", "date_donnees", "timestamp_donnees"], rest, greatest=False)
+    past = conform_historical(history).select(
+        "ville", "date", F.col("temperature").alias("_temperature"), "precipitation_historical")
+    gap = F.col("temperature") - F.col("_temperature")
+    return kept.join(past, ["ville", "date"]).groupBy("ville").agg(
+        F.count(F.lit(1)).alias("jours"), F.avg(gap).alias("biais_temperature"),
+        F.sqrt(F.avg(gap * gap)).alias("rmse_temperature"),
+        F.avg(F.col("precipitation_current") - F.col("precipitation_historical"))
+        .alias("biais_precipitation"))

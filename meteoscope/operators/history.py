@@ -10,11 +10,13 @@ deliveries, in any order, and replaying one, all give the same table.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteoscope.functions import day_of
+from meteoscope.functions import day_of, midrange
 from meteoscope.operators.latest import latest_per_key
 from meteoscope.operators.shape import align_to
 from meteoscope.schemas import ARCHIVE_ROWS, HISTORY_COLUMNS, HISTORY_ORDER
@@ -22,6 +24,8 @@ from meteoscope.schemas import ARCHIVE_ROWS, HISTORY_COLUMNS, HISTORY_ORDER
 MEASURES = ["temp_max", "temp_min", "precipitation", "pluie", "neige"]
 KEY = ["ville", "date"]
 STORED_COLUMNS = HISTORY_COLUMNS + HISTORY_ORDER
+# Names of the climate ids 1 to 5.
+CLIMATE_TYPES = ["Tropical", "Sec", "Tempéré", "Continental", "Polaire"]
 
 
 def delivered_lines(archive_rows: DataFrame) -> DataFrame:
@@ -168,3 +172,83 @@ def gaps(history: DataFrame) -> DataFrame:
             .select("ville", F.date_add("date", 1).alias("first_missing"),
                     F.date_sub("_next", 1).alias("last_missing"),
                     (F.datediff("_next", "date") - 1).cast("bigint").alias("days")))
+
+
+def heat_waves(history: DataFrame, min_days: int = 3) -> DataFrame:
+    """Unbroken runs of at least ``min_days`` hot days per city, taken whole.
+
+    A day is hot when its maximum exceeds the least value that at least 90 % of the known
+    maxima of its city and calendar month do not exceed.  A missing day, or one without a
+    maximum, ends a run.  The windows hold one row per city-day, so the calendar bounds them.
+    """
+    month = Window.partitionBy("ville", "mois")
+    up_to = F.count(F.lit(1)).over(month.orderBy("temp_max"))
+    common = 10 * up_to >= 9 * F.count(F.lit(1)).over(month)
+    days = (history.where("ville is not null and date is not null and temp_max is not null")
+            .select("ville", "date", "temp_max", F.month("date").alias("mois"))
+            .withColumn("_high", F.when(common, F.col("temp_max")))
+            .withColumn("_limit", F.min("_high").over(month)))
+    place = F.row_number().over(Window.partitionBy("ville").orderBy("date"))
+    return (days.where("temp_max > _limit").withColumn("_run", F.date_sub("date", place))
+            .groupBy("ville", "_run").agg(
+                F.min("date").alias("debut"), F.max("date").alias("fin"),
+                F.count(F.lit(1)).alias("jours"), F.max("temp_max").alias("temp_max_pic"),
+                F.sum(F.col("temp_max") - F.col("_limit")).alias("exces"))
+            .where(F.col("jours") >= min_days).drop("_run"))
+
+
+def revision_by_age(lines: DataFrame) -> DataFrame:
+    """How far superseded lines differ from the final line of their city-day, by the age in
+    days that the day had when the line was delivered.
+
+    Copies of a line are adjacent in the window's order, so one pass finds the final line and
+    leaves copies out.
+    """
+    newest = Window.partitionBy(*KEY).orderBy(*[F.col(c).desc() for c in HISTORY_ORDER])
+    order = F.struct(*HISTORY_ORDER)
+    older = lines.select(
+        F.datediff(F.col("date_import").cast("date"), "date").alias("age_jours"), *MEASURES,
+        F.first(F.struct(*MEASURES)).over(newest).alias("final"),
+        (F.lag(order).over(newest) != order).alias("_superseded")).where("_superseded")
+    same = [F.col(m).eqNullSafe(F.col(f"final.{m}")) for m in MEASURES]
+    return older.groupBy("age_jours").agg(
+        F.count(F.lit(1)).alias("lignes"),
+        F.count_if(~reduce(and_, same)).alias("revisees"),
+        *[F.avg(F.abs(F.col(m) - F.col(f"final.{m}"))).alias(f"ecart_{m}")
+          for m in ("temp_max", "precipitation")])
+
+
+def climate_types(history: DataFrame) -> DataFrame:
+    """Each city's climate type by the Köppen main groups, from its monthly normals.
+
+    Summer is the warmer half of the year (April to September on a tie).  A city is dry when
+    its yearly precipitation is below ten times a limit that rises with temperature and with
+    summer's share of the rain.  All but the name is NULL if a month lacks a normal.
+    """
+    dated = F.col("date").isNotNull()
+    month = F.month("date")
+    length = F.when(month == 2, 28).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
+    months = history.where("ville is not null").groupBy("ville", month.alias("mois")).agg(
+        F.avg(F.when(dated, midrange("temp_max", "temp_min"))).alias("t"),
+        (F.avg(F.when(dated, F.col("precipitation"))) * F.first(length)).alias("p"))
+    warm = F.col("mois").between(4, 9)
+    year = months.groupBy("ville").agg(
+        F.count_if(F.col("t").isNotNull() & F.col("p").isNotNull()).alias("months"),
+        F.avg("t").alias("t_an"), F.min("t").alias("t_froid"), F.max("t").alias("t_chaud"),
+        F.sum("p").alias("p_an"),
+        F.avg(F.when(warm, F.col("t"))).alias("t_warm"),
+        F.avg(F.when(~warm, F.col("t"))).alias("t_cool"),
+        F.sum(F.when(warm, F.col("p"))).alias("p_warm"),
+        F.sum(F.when(~warm, F.col("p"))).alias("p_cool"))
+    northern = F.col("t_warm") >= F.col("t_cool")
+    summer = F.when(northern, F.col("p_warm")).otherwise(F.col("p_cool"))
+    winter = F.when(northern, F.col("p_cool")).otherwise(F.col("p_warm"))
+    most = 0.7 * F.col("p_an")
+    dry = 2 * F.col("t_an") + F.when(summer >= most, 28).when(winter >= most, 0).otherwise(14)
+    kind = (F.when(F.col("p_an") < 10 * dry, 2).when(F.col("t_froid") >= 18, 1)
+            .when(F.col("t_chaud") <= 10, 5).when(F.col("t_froid") > 0, 3).otherwise(4))
+    names = F.array(*[F.lit(name) for name in CLIMATE_TYPES])
+    typed = year.withColumn("climat_id", kind.cast("int")).withColumn(
+        "type", F.element_at(names, F.col("climat_id")))
+    return typed.select("ville", *[F.when(F.col("months") == 12, F.col(c)).alias(c) for c in (
+        "climat_id", "type", "t_an", "t_froid", "t_chaud", "p_an")])

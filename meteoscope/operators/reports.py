@@ -8,6 +8,7 @@ per task before the shuffle.  Rankings run over one row per city.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from meteoscope.operators.numbering import number_rows, rank_column
 from meteoscope.scratch import stored
 
 METRICS = ("temperature", "temp_max", "temp_min", "amplitude", "precipitation")
+# Standard deviations that a cube of the first grid of climate profiles spans.
+FIRST_GRID_WIDTH = 0.25
 DEFAULT_YEARS = (2022, 2023, 2024, 2025, 2026)
 PROFILE_METRICS = [("temperature", "temperature_moyenne", "z_temperature"),
                    ("amplitude", "amplitude_moyenne", "z_amplitude"),
@@ -233,3 +236,73 @@ def longest_dry_spell(fd: DataFrame, threshold: float = 0.0) -> DataFrame:
     return (runs.groupBy("ville").agg(best.alias("_b"))
             .select("ville", F.col("_b.jours").alias("jours_secs"),
                     F.col("_b.debut").alias("debut"), F.col("_b.fin").alias("fin")))
+
+
+def dashboard_cube(fd: DataFrame) -> DataFrame:
+    """Counts and means for every combination of city, year, month and climate category.
+
+    A NULL in one of the four means all of its values.  Each task combines its own days
+    before the shuffle, so at most one row per combination and task is exchanged.
+    """
+    means = [("temperature", "temperature_moyenne"), ("temp_max", "temp_max_moyenne"),
+             ("temp_min", "temp_min_moyenne"), ("amplitude", "amplitude_moyenne"),
+             ("precipitation", "precipitation_moyenne")]
+    first, *others = [F.avg(c).alias(name) for c, name in means]
+    return fd.cube("ville", "annee", "mois", "climat_id").agg(
+        F.count(F.lit(1)).alias("jours"), first,
+        F.stddev_samp("temperature").alias("temperature_ecart_type"), *others,
+        F.count_if(F.col("precipitation") > 0).alias("jours_pluie"))
+
+
+def nearest_profiles(profiles: DataFrame) -> DataFrame:
+    """(ville, voisin, distance): each city's nearest other city over the three z-scores.
+
+    Cities meet in cubes of a grid and the cubes around them.  A neighbour within one cube's
+    width is the nearest there is; cities without one go on to a grid twice as wide, until
+    one cube spans all cities.  So only isolated cities are compared with distant ones.
+    """
+    axes = [z for _, _, z in PROFILE_METRICS]
+    reach = profiles.agg(F.max(F.greatest(*[F.abs(z) for z in axes]))).first()[0] or 0.0
+    left, found, width = profiles, [], FIRST_GRID_WIDTH
+    while True:
+        cell = [F.floor(F.col(z) / width) for z in axes]
+        around = [F.explode(F.sequence(c - 1, c + 1)) for c in cell]
+        asking = left
+        for i, cells in enumerate(around):
+            asking = asking.withColumn(f"_c{i}", cells)
+        others = profiles.select(F.col("ville").alias("voisin"),
+                                 *[F.col(z).alias(f"_{z}") for z in axes],
+                                 *[c.alias(f"_c{i}") for i, c in enumerate(cell)])
+        distance = F.sqrt(sum((F.pow(F.col(z) - F.col(f"_{z}"), 2) for z in axes), F.lit(0.0)))
+        near = (asking.join(others, [f"_c{i}" for i in range(len(axes))])
+                .where("ville != voisin").groupBy("ville")
+                .agg(F.min(F.struct(distance.alias("distance"), "voisin")).alias("near"))
+                .select("ville", "near.voisin", "near.distance"))
+        last = width >= 2 * reach
+        near = stored(near if last else near.where(F.col("distance") <= width))
+        found.append(near)
+        left = left.join(near, "ville", "left_anti")
+        if last or left.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        width *= 2
+
+
+def unique_profiles(zscores: DataFrame) -> DataFrame:
+    """Cities from the most singular climate profile to the most ordinary one.
+
+    Gives each city's nearest neighbour and the trait with its greatest z-score.  Cities with
+    an unknown z-score are left out; a single city has no neighbour.
+    """
+    axes = [z for _, _, z in PROFILE_METRICS]
+    known = stored(zscores.dropna(subset=["ville", *axes]))
+    greatest = F.greatest(*[F.abs(z) for z in axes])
+    trait, z = F.lit(None).cast("string"), F.lit(None).cast("double")
+    for name, _, axis in reversed(PROFILE_METRICS):
+        wins = F.abs(axis) == greatest
+        trait = F.when(wins, F.lit(name)).otherwise(trait)
+        z = F.when(wins, F.col(axis)).otherwise(z)
+    rows = (known.select("ville", trait.alias("caracteristique"), z.alias("z"))
+            .join(nearest_profiles(known), "ville", "left")
+            .select("ville", "voisin", "distance", "caracteristique", "z"))
+    return number_rows(rows, rank_column(F.col("distance"), F.col("ville"), descending=True),
+                       "rang")

@@ -82,3 +82,18 @@ def export_history_by_city(spark: SparkSession, root: str) -> DataFrame:
 def history_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Per city, each run of missing calendar days inside its stored history."""
     return ops.gaps(history_table(spark, root))
+
+
+def heat_waves(spark: SparkSession, root: str, min_jours: int = 3) -> DataFrame:
+    """Every run of at least ``min_jours`` days that were hot for their city and month."""
+    return ops.heat_waves(history_table(spark, root), min_jours)
+
+
+def revision_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """How much delivered values still change, by the age of the day: how far to refetch."""
+    return ops.revision_by_age(archive_lines(spark, root))
+
+
+def city_climate_type(spark: SparkSession, root: str) -> DataFrame:
+    """The climate type of each city as a whole, from its monthly normals."""
+    return ops.climate_types(history_table(spark, root))

@@ -589,3 +589,94 @@ SELECT ville, CAST(month(date) AS INTEGER) AS mois, avg((temp_max + temp_min) /
 FROM history
 WHERE temp_max IS NOT NULL AND temp_min IS NOT NULL AND ville IS NOT NULL AND date IS NOT NULL
 GROUP BY ville, month(date)"""
+
+HEAT_WAVES_SQL = _H + """,
+known AS (
+    SELECT ville, date, temp_max, month(date) AS mois FROM history
+    WHERE ville IS NOT NULL AND date IS NOT NULL AND temp_max IS NOT NULL),
+limits AS (
+    SELECT a.ville, a.mois, min(a.temp_max) AS seuil
+    FROM (SELECT *, count(*) OVER (PARTITION BY ville, mois ORDER BY temp_max) AS upto,
+                 count(*) OVER (PARTITION BY ville, mois) AS n FROM known) a
+    WHERE 10 * a.upto >= 9 * a.n GROUP BY a.ville, a.mois),
+hot AS (
+    SELECT ville, date, temp_max, seuil,
+           date - CAST(row_number() OVER (PARTITION BY ville ORDER BY date) AS INTEGER) AS run
+    FROM known JOIN limits USING (ville, mois) WHERE temp_max > seuil)
+SELECT ville, min(date) AS debut, max(date) AS fin, count(*) AS jours,
+       max(temp_max) AS temp_max_pic, sum(temp_max - seuil) AS exces
+FROM hot GROUP BY ville, run HAVING count(*) >= 3"""
+
+REVISION_BY_AGE_SQL = _H + """,
+single AS (SELECT DISTINCT * FROM lines),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY ville, date
+                                 ORDER BY batch_id DESC, file_name DESC, line_no DESC) AS place
+    FROM single),
+compared AS (
+    SELECT a.*, z.temp_max AS z_max, z.precipitation AS z_prec,
+           (a.temp_max, a.temp_min, a.precipitation, a.pluie, a.neige) IS DISTINCT FROM
+           (z.temp_max, z.temp_min, z.precipitation, z.pluie, z.neige) AS revised
+    FROM ranked a JOIN ranked z ON a.ville IS NOT DISTINCT FROM z.ville
+        AND a.date IS NOT DISTINCT FROM z.date AND z.place = 1
+    WHERE a.place > 1)
+SELECT CAST(date_diff('day', date, CAST(date_import AS DATE)) AS INTEGER) AS age_jours,
+       count(*) AS lignes, count(*) FILTER (revised) AS revisees,
+       avg(abs(temp_max - z_max)) AS ecart_temp_max,
+       avg(abs(precipitation - z_prec)) AS ecart_precipitation
+FROM compared GROUP BY 1"""
+
+CITY_CLIMATE_TYPE_SQL = _H + """,
+months AS (
+    SELECT ville, month(date) AS mois, avg((temp_max + temp_min) / 2) AS t,
+           avg(precipitation) * CASE WHEN month(date) = 2 THEN 28
+                                     WHEN month(date) IN (4, 6, 9, 11) THEN 30 ELSE 31 END AS p
+    FROM history WHERE date IS NOT NULL GROUP BY ville, month(date)),
+years AS (
+    SELECT ville, avg(t) AS t_an, min(t) AS t_froid, max(t) AS t_chaud, sum(p) AS p_an,
+           avg(t) FILTER (mois BETWEEN 4 AND 9) >= avg(t) FILTER (mois NOT BETWEEN 4 AND 9) AS north,
+           sum(p) FILTER (mois BETWEEN 4 AND 9) / nullif(sum(p), 0) AS warm_share
+    FROM months GROUP BY ville HAVING count(t) = 12 AND count(p) = 12),
+limits AS (
+    SELECT *, 2 * t_an + CASE WHEN p_an = 0 THEN 28
+                              WHEN (CASE WHEN north THEN warm_share ELSE 1 - warm_share END) >= 0.7 THEN 28
+                              WHEN (CASE WHEN north THEN 1 - warm_share ELSE warm_share END) >= 0.7 THEN 0
+                              ELSE 14 END AS dry FROM years),
+typed AS (
+    SELECT *, CASE WHEN p_an < 10 * dry THEN 2 WHEN t_froid >= 18 THEN 1 WHEN t_chaud <= 10 THEN 5
+                   WHEN t_froid > 0 THEN 3 ELSE 4 END AS climat_id FROM limits)
+SELECT ville, climat_id, ['Tropical', 'Sec', 'Tempéré', 'Continental', 'Polaire'][climat_id] AS type,
+       t_an, t_froid, t_chaud, p_an
+FROM (SELECT DISTINCT ville FROM history WHERE ville IS NOT NULL) LEFT JOIN typed USING (ville)"""
+
+SOURCE_BIAS_SQL = _STAR + """,
+pairs AS (
+    SELECT u.ville, u.temperature - h.temperature AS d,
+           u.precipitation - h.precipitation_historical AS p
+    FROM unified u JOIN hist_daily h ON u.ville = h.ville AND u.date = h.date
+    WHERE u.source_type = 'current')
+SELECT ville, count(*) AS jours, avg(d) AS biais_temperature, sqrt(avg(d * d)) AS rmse_temperature,
+       avg(p) AS biais_precipitation
+FROM pairs GROUP BY ville"""
+
+DASHBOARD_CUBE_SQL = _with(*_FD) + """
+SELECT ville, annee, mois, climat_id, count(*) AS jours, avg(temperature) AS temperature_moyenne,
+       stddev_samp(temperature) AS temperature_ecart_type, avg(temp_max) AS temp_max_moyenne,
+       avg(temp_min) AS temp_min_moyenne, avg(amplitude) AS amplitude_moyenne,
+       avg(precipitation) AS precipitation_moyenne, count(*) FILTER (precipitation > 0) AS jours_pluie
+FROM fd GROUP BY CUBE (ville, annee, mois, climat_id)"""
+
+UNIQUE_PROFILES_SQL = _with(*_FD, _PROFILE, _ZSCORE) + """,
+z AS (SELECT ville, z_temperature AS t, z_amplitude AS a, z_precipitation AS p FROM zscores
+      WHERE ville IS NOT NULL AND z_temperature + z_amplitude + z_precipitation IS NOT NULL),
+near AS (
+    SELECT x.ville, y.ville AS voisin,
+           sqrt((x.t - y.t) ** 2 + (x.a - y.a) ** 2 + (x.p - y.p) ** 2) AS distance
+    FROM z x JOIN z y ON x.ville <> y.ville
+    QUALIFY row_number() OVER (PARTITION BY x.ville ORDER BY distance, y.ville) = 1)
+SELECT ville, voisin, distance,
+       CASE greatest(abs(t), abs(a), abs(p)) WHEN abs(t) THEN 'temperature'
+            WHEN abs(a) THEN 'amplitude' ELSE 'precipitation' END AS caracteristique,
+       CASE greatest(abs(t), abs(a), abs(p)) WHEN abs(t) THEN t WHEN abs(a) THEN a ELSE p END AS z,
+       CAST(row_number() OVER (ORDER BY distance DESC NULLS LAST, ville) AS INTEGER) AS rang
+FROM z LEFT JOIN near USING (ville)"""

@@ -132,3 +132,13 @@ def record_days(spark: SparkSession, root: str) -> DataFrame:
 def longest_dry_spell(spark: SparkSession, root: str, threshold: float = 0.0) -> DataFrame:
     """Each city's longest run of consecutive days without precipitation."""
     return ops.longest_dry_spell(city_days(spark, root), threshold)
+
+
+def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's figures for every combination of its four filters."""
+    return ops.dashboard_cube(city_days(spark, root))
+
+
+def unique_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Cities by how far their climate profile lies from the most similar one."""
+    return ops.unique_profiles(ops.zscore_profile(ops.climate_profile(city_days(spark, root))))

@@ -74,3 +74,8 @@ def lookup_coordinates(spark: SparkSession, root: str) -> DataFrame:
     ok = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     return c.select("city_id", "ville", "latitude", "longitude",
                     F.when(ok, "ok").otherwise("missing_coordinates").alias("status"))
+
+
+def source_bias(spark: SparkSession, root: str) -> DataFrame:
+    """Per city, how far current readings stray from the archive days they replace."""
+    return conform.source_bias(current_table(spark, root), history_table(spark, root))

@@ -63,6 +63,12 @@ CASES = [
     (reports.longest_dry_spell, sql.LONGEST_DRY_SPELL_SQL),
     (history.history_gaps, sql.HISTORY_GAPS_SQL),
     (current.city_monthly_normals, sql.CITY_MONTHLY_NORMALS_SQL),
+    (history.heat_waves, sql.HEAT_WAVES_SQL),
+    (history.revision_by_age, sql.REVISION_BY_AGE_SQL),
+    (history.city_climate_type, sql.CITY_CLIMATE_TYPE_SQL),
+    (star.source_bias, sql.SOURCE_BIAS_SQL),
+    (reports.dashboard_cube, sql.DASHBOARD_CUBE_SQL),
+    (reports.unique_profiles, sql.UNIQUE_PROFILES_SQL),
 ]
 
 
