@@ -12,12 +12,19 @@ empty field is missing.  The results have the shape of ``snapshot_rows`` and
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoscope.functions import parse_double
+from meteoscope.functions import day_of, parse_double
 from meteoscope.schemas import SNAPSHOT_FIELDS
+from meteoscope.sources.snapshot_files import (
+    file_name_of,
+    has_snapshot_name,
+    run_date_of,
+    typed_fields,
+)
 
 # Splits on commas outside double quotes.
 _FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -66,8 +73,8 @@ def _by_name(name: str) -> Column:
 
 def relative_to(path: Column, folder: str) -> Column:
     """``path`` with the folder prefix removed (both as file URIs or plain paths)."""
-    base = folder.rstrip("/").split("://", 1)[-1].lstrip("/")
-    return F.regexp_replace(path, r"^[a-z]+:/*" + base.replace(".", "[.]") + "/?", "")
+    base = re.sub(r"^[a-z0-9]+:", "", folder).strip("/")
+    return F.regexp_replace(path, rf"^[a-z0-9]+:/*\Q{base}\E/?", "")
 
 
 def read_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,6 +123,84 @@ def read_archive_folder(spark: SparkSession, folder: str, batch_id: int,
     return out, bad_files
 
 
+def parsed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file under ``folder``: file_path (relative), landed_at (its modification
+    time in UTC), the header's names and ``rows``, the fields of each data line.
+
+    Empty lines do not count, so a file without any other line has a NULL header.
+    """
+    lines = F.filter(F.split("value", "\r?\n"), lambda line: line != "")
+    landed = F.expr("timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), "
+                    "timestamp_ntz'1970-01-01 00:00:00')")
+    return (_whole_files(spark, folder, "*")
+            .select(relative_to(_decoded_path(), folder).alias("file_path"),
+                    landed.alias("landed_at"), lines.alias("_lines"))
+            .select("file_path", "landed_at", _fields(F.get("_lines", F.lit(0))).alias("header"),
+                    F.transform(F.slice("_lines", 2, F.size("_lines")), _fields).alias("rows")))
+
+
+def _even(n_fields: Column) -> Column:
+    return F.forall("rows", lambda fields: F.size(fields) == n_fields)
+
+
+def snapshot_status() -> Column:
+    """'read', 'ignored_name' or 'malformed' for a parsed snapshot file.
+
+    A file is read when its header holds every snapshot field once, in any order, and each
+    line has as many fields.
+    """
+    names = F.array(*[F.lit(name) for name, _ in SNAPSHOT_FIELDS])
+    n = F.size(names)
+    whole = (F.size("header") == n) & (F.size(F.array_intersect("header", names)) == n) & _even(n)
+    return (F.when(~has_snapshot_name(file_name_of("file_path")), "ignored_name")
+            .when(whole, "read").otherwise("malformed"))
+
+
+def history_status() -> Column:
+    """'read', 'ignored_name' or 'malformed' for a parsed daily-history file.
+
+    A file is read when its header names ``ville`` and ``date``, repeats no name, and each line
+    has as many fields.
+    """
+    n = F.size("header")
+    whole = (F.array_contains("header", "ville") & F.array_contains("header", "date")
+             & (F.size(F.array_distinct("header")) == n) & _even(n))
+    return (F.when(~F.col("file_path").endswith("_historical.csv"), "ignored_name")
+            .when(whole, "read").otherwise("malformed"))
+
+
+def skipped_files(files: DataFrame, status: Column) -> DataFrame:
+    """Path and status of the parsed files that a scan leaves out."""
+    return files.select("file_path", status.alias("status")).where("status != 'read'")
+
+
+def _read_lines(files: DataFrame, status: Column) -> DataFrame:
+    # Judged inside the generator: a filter would be pushed down and parse each file again.
+    rows = F.when(status == "read", F.col("rows"))
+    return (files.select("file_path", "landed_at", "header", F.posexplode(rows).alias("at", "values"))
+            .withColumn("line_no", (F.col("at") + 1).cast("int")))
+
+
+def scan_snapshots(files: DataFrame) -> DataFrame:
+    """Typed lines of the readable snapshot files among ``files``, repeated lines kept."""
+    lines = _read_lines(files, snapshot_status()).select(
+        "file_path", "line_no", *[_by_name(name).alias(name) for name, _ in SNAPSHOT_FIELDS])
+    return lines.select("file_path", "line_no", *typed_fields(),
+                        run_date_of(file_name_of("file_path")).alias("date_donnees"))
+
+
+def scan_history(files: DataFrame) -> DataFrame:
+    """Lines of the readable daily-history files among ``files``, repeated lines kept.
+
+    Measures that are no number, or that a file lacks, are NULL; other columns are ignored.
+    """
+    return _read_lines(files, history_status()).select(
+        "file_path", "line_no", _by_name("ville").alias("ville"),
+        day_of(_by_name("date")).alias("date"),
+        *[parse_double(_by_name(m)).alias(m) for m in ARCHIVE_MEASURES],
+        F.col("landed_at").alias("date_import"))
+
+
 def write_csv(df: DataFrame, path: str, *partition_by: str) -> None:
     """Replace ``path`` with ``df`` as CSV files with a header (one folder per partition value)."""
     writer = (df.write.mode("overwrite").option("header", "true")

@@ -71,9 +71,14 @@ def _typed(field: str, kind: str) -> Column:
     raise ValueError(kind)
 
 
+def typed_fields() -> list[Column]:
+    """The snapshot fields, each typed from its text."""
+    return [_typed(name, kind).alias(name) for name, kind in SNAPSHOT_FIELDS]
+
+
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Every line of the readable files, fields typed, repeated lines kept."""
     return readable_lines(lines).select(
         "file_path", "line_no",
-        *[_typed(f, k).alias(f) for f, k in SNAPSHOT_FIELDS],
+        *typed_fields(),
         "date_donnees")
