@@ -4,7 +4,9 @@ Plain Parquet has no atomic replace or MERGE.  Each write goes to a fresh
 version folder, so no job ever writes over a path it reads.  A group of tables
 becomes visible only when a small commit file naming every table's folders is
 renamed into ``<group>/_commits/``; readers take the newest commit, so they see
-either the old group or the new one, never a mix.  A partitioned table lists one
+either the old group or the new one, never a mix.  Commits are numbered, and a
+number can be taken once: a job that finds its number taken builds on the newer
+commit, or fails if that changed a table it writes itself.  A partitioned table lists one
 folder per partition value, and an update rewrites only the partitions it
 touches while the commit keeps pointing at the untouched ones.
 """
@@ -16,6 +18,7 @@ import json
 import uuid
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -23,6 +26,10 @@ _COMMITS = "_commits"
 NULL_PARTITION = "__null__"
 
 
+class PublishConflict(RuntimeError):
+    """Another job changed a table while this one was writing it; run this one again."""
+
+
 def new_version() -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
@@ -35,6 +42,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
+        self._fs_classes = jvm.org.apache.hadoop.fs
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._io = jvm.org.apache.commons.io.IOUtils
@@ -43,15 +51,26 @@ class TableStore:
     def _fs(self, path):
         return path.getFileSystem(self._conf)
 
-    def _write_text(self, target: str, text: str) -> None:
+    def _write_new(self, target: str, text: str) -> bool:
+        """Write a file whole, unless there is one of that name: False then."""
         dst = self._Path(target)
         fs = self._fs(dst)
         tmp = self._Path(dst.getParent(), f".{dst.getName()}.{uuid.uuid4().hex}.tmp")
         out = fs.create(tmp, False)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
-        if not fs.rename(tmp, dst):
-            raise RuntimeError(f"could not publish {target}")
+        # Unlike FileSystem.rename, this one never replaces a file.
+        files = self._fs_classes.FileContext.getFileContext(fs.getUri(), self._conf)
+        options = self.spark.sparkContext._gateway.new_array(
+            getattr(self._fs_classes, "Options$Rename"), 0)
+        try:
+            files.rename(fs.makeQualified(tmp), fs.makeQualified(dst), options)
+        except Py4JJavaError as error:
+            if "FileAlreadyExistsException" not in error.java_exception.getClass().getName():
+                raise
+            fs.delete(tmp, False)
+            return False
+        return True
 
     def _read_text(self, target: str) -> str:
         p = self._Path(target)
@@ -109,12 +128,15 @@ class TableStore:
         table, the columns its files are range-partitioned and sorted by, so files
         are balanced even when one key is hot, and readers filtering on those
         columns skip row groups.
+
+        Raises :class:`PublishConflict` if another job has committed one of ``tables``
+        since this call began; other tables it committed are kept.
         """
         partitions = partitions or {}
         sort_by = sort_by or {}
         version = new_version()
-        previous = self.manifest(group) or {"tables": {}}
-        entries = dict(previous["tables"])
+        before = (self.manifest(group) or {"tables": {}})["tables"]
+        entries = {}
         for name, df in tables.items():
             base = f"{self.root}/{group}/{version}/{name}"
             if name in sort_by:
@@ -125,18 +147,26 @@ class TableStore:
                 column, touched = partitions[name]
                 written = self._write_partitions(df, column, base)
                 kept = {}
-                if touched is not None and name in entries:
+                if touched is not None and name in before:
                     gone = {self._key(v) for v in touched}
-                    kept = {k: p for k, p in entries[name]["paths"].items() if k not in gone}
+                    kept = {k: p for k, p in before[name]["paths"].items() if k not in gone}
                 kept.update(written)
                 schema = df.drop(column).schema
                 entries[name] = {"schema": schema.json(), "paths": kept, "partition_by": column}
             else:
                 df.write.mode("errorifexists").parquet(base)
                 entries[name] = {"schema": df.schema.json(), "paths": {"": base}}
-        manifest = {"version": version, "previous": previous.get("version"), "tables": entries}
-        self._write_text(f"{self.root}/{group}/{_COMMITS}/{version}.json", json.dumps(manifest))
-        return version
+        while True:
+            newest = self.manifest(group) or {"number": 0, "version": None, "tables": {}}
+            changed = [n for n in tables if newest["tables"].get(n) != before.get(n)]
+            if changed:
+                raise PublishConflict(f"{group}: {', '.join(changed)} changed while being written")
+            number = newest["number"] + 1
+            manifest = {"number": number, "version": version, "previous": newest["version"],
+                        "tables": newest["tables"] | entries}
+            if self._write_new(f"{self.root}/{group}/{_COMMITS}/{number:012d}.json",
+                               json.dumps(manifest)):
+                return version
 
     @staticmethod
     def _key(value) -> str:

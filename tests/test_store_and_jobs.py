@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from meteoscope.operators import history
 from meteoscope.plans import current, incremental, inputs, jobs, star
-from meteoscope.plans.store import TableStore
+from meteoscope.plans.store import PublishConflict, TableStore
 from meteoscope.sources.landing import read_landed
 
 
@@ -84,3 +84,22 @@ def test_daily_refresh_writes_every_output(spark, data_dir, scratch_dir):
     days = spark.read.parquet(out.archive_days)
     assert days.count() == current.ingest_archive_payloads(spark, root).count()
     assert spark.read.parquet(out.snapshot_files).count() > 0
+
+
+def test_overlapping_publishes_lose_nothing(spark, scratch_dir, monkeypatch):
+    slow, fast = TableStore(spark, scratch_dir), TableStore(spark, scratch_dir)
+    slow.publish("g", {"a": spark.range(1), "b": spark.range(1)})
+    write, waiting = slow._write_new, [{"b": spark.range(2)}, {"a": spark.range(3)}]
+
+    def overtaken(target, text):
+        if waiting:
+            fast.publish("g", waiting.pop(0))
+        return write(target, text)
+
+    monkeypatch.setattr(slow, "_write_new", overtaken)
+    with pytest.raises(PublishConflict):
+        slow.publish("g", {"a": spark.range(4)})
+    assert slow.row_count("g", "a") == 3 and slow.row_count("g", "b") == 2
+    waiting.append({"b": spark.range(5)})
+    slow.publish("g", {"a": spark.range(6)})
+    assert slow.row_count("g", "a") == 6 and slow.row_count("g", "b") == 5
