@@ -24,6 +24,7 @@ BLOCK_ROWS = 2048
 BLOCK_SHINGLES = 1 << 21
 NEEDED_CELLS = 1 << 22
 _SLAB = 1 << 12
+_COLUMNS = 1 << 10
 
 
 def groups_needed(threshold: float, recall: float = RECALL) -> int:
@@ -68,14 +69,20 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     if len(left) * len(right) <= 16:
         return np.array([[len(np.intersect1d(x, y, assume_unique=True)) for y in right]
                          for x in left]).reshape(len(left), len(right))
-    values, column = np.unique(np.concatenate([*left, *right]), return_inverse=True)
-    row = np.repeat(np.arange(len(left) + len(right)), [len(s) for s in [*left, *right]])
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
+    # One sort of all shingles; each distinct one is a column of a 0/1 matrix built in slabs.
+    values = np.concatenate([*left, *right])
+    row = np.repeat(np.arange(len(left) + len(right), dtype=np.int32),
+                    [len(s) for s in [*left, *right]])
+    order = np.argsort(values, kind="stable")
+    values, row = values[order], row[order]
+    first = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    column = np.cumsum(first, dtype=np.int32) - 1
+    n_columns = int(first.sum())
     out = np.zeros((len(left), len(right)), np.float32)
-    for start in range(0, len(values), _SLAB):
-        i, j = np.searchsorted(column, (start, start + _SLAB))
-        holds = np.zeros((len(left) + len(right), min(_SLAB, len(values) - start)), np.float32)
+    for start in range(0, n_columns, _COLUMNS):
+        i, j = np.searchsorted(column, (start, start + _COLUMNS))
+        holds = np.zeros((len(left) + len(right), min(_COLUMNS, n_columns - start)), np.float32)
         holds[row[i:j], column[i:j] - start] = 1
         out += holds[: len(left)] @ holds[len(left) :].T
     return out
