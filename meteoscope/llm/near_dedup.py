@@ -127,6 +127,7 @@ def link_members(threshold: float, width: int):
         rest = None
         for batch in batches:
             rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            rows = rows.drop_duplicates()  # repeated documents would fill the memory
             key = rows[["bucket", "x", "y"]].to_numpy()
             starts = [0, *(np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1)]
             out = [link for i, j in zip(starts, starts[1:]) for link in links_of(rows[i:j])]
@@ -158,13 +159,12 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
                         F.xxhash64(text_col).alias("version"))
     sketches = stored(texts.withColumn("s", sketch_udf(width, groups)("text"))
-                      .select("id", "version", "s.*"))
+                      .select("id", "version", "s.*", F.monotonically_increasing_id().alias("row")))
     same = ["n", "a", "b"]
+    # One row stands for each set, however often its document is repeated.
     firsts = stored(sketches.where("n > 0").groupBy(same).agg(
-        F.min(F.struct("id", "version")).alias("first")).where("first.id is not null"))
-    nodes = sketches.join(firsts.select(
-        *same, F.col("first.id").alias("id"), F.col("first.version").alias("version")),
-        [*same, "id", "version"], "left_semi")
+        F.min(F.struct("id", "version", "row")).alias("first")).where("first.id is not null"))
+    nodes = sketches.join(firsts.select(F.col("first.row").alias("row")), "row", "left_semi")
     keys = nodes.select("id", "version", "n", F.explode(F.flatten(F.transform(
         "left", lambda x, i: F.transform("right", lambda y, j: F.xxhash64(x, y, i, j)))))
         .alias("bucket"))
