@@ -162,8 +162,8 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
                       .select("id", "version", "s.*", F.monotonically_increasing_id().alias("row")))
     same = ["n", "a", "b"]
     # One row stands for each set, however often its document is repeated.
-    firsts = stored(sketches.where("n > 0").groupBy(same).agg(
-        F.min(F.struct("id", "version", "row")).alias("first")).where("first.id is not null"))
+    firsts = stored(sketches.where("n > 0 and id is not null").groupBy(same).agg(
+        F.min(F.struct("id", "version", "row")).alias("first")))
     nodes = sketches.join(firsts.select(F.col("first.row").alias("row")), "row", "left_semi")
     keys = nodes.select("id", "version", "n", F.explode(F.flatten(F.transform(
         "left", lambda x, i: F.transform("right", lambda y, j: F.xxhash64(x, y, i, j)))))
