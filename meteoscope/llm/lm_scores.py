@@ -1,55 +1,65 @@
 """Stupid-backoff language-model scores of documents, computed with joins.
 
-Documents fall into two halves by hash, and each is scored with the counts of the other
-half, so that no text vouches for itself.
+Each document is scored with the counts of all others: its own are taken off the corpus's,
+so that no text vouches for itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoscope.llm.tables import stored
 
 BACKOFF = 0.4
 WORD = r"[^\x20\x09-\x0D]+"
+TEXT_BYTES = 1 << 24
+
+
+def word_pairs(texts: DataFrame) -> DataFrame:
+    """(id, before, word) for each word of (id, text), as hashes; 0 is the start of a text."""
+    words = F.transform(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD),
+                                             F.lit(0)), lambda w: F.xxhash64(w))
+    start = F.array(F.lit(0).cast("long"))
+    return texts.select("id", words.alias("words")).select("id", F.explode(F.arrays_zip(
+        F.concat(start, "words").alias("before"), "words")).alias("p")).select(
+        "id", "p.before", F.col("p.words").alias("word")).where("word is not null")
 
 
 def score_documents(docs: DataFrame, *, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """(id, n_words, score): the mean log of S(word | word before) over a document's words.
 
-    S is count(before, word) / count(before) where the other half of the corpus has the pair,
-    else ``BACKOFF`` x count(word) / words; a word it lacks counts as half a word.  The first
+    S is count(before, word) / count(before) where the other documents have the pair, else
+    ``BACKOFF`` x count(word) / words; a word they lack counts as half a word.  The first
     word follows the start of a text.  Words are split at ASCII white space and compared as
     they are.  A null or empty text has no words and a null score.  Repeated rows and rows
     that share an id are scored as one document.
 
-    Words are hashed to 64 bits.  Both count tables are partitioned by hash and stored, so a
-    very common word's rows can be split over tasks in the joins.
+    Words are hashed to 64 bits.  The counts are stored, so a very common pair's rows can be
+    split over tasks in the join.  Texts are dealt by id in parts of about ``TEXT_BYTES``, so
+    that a document's own counts need no further exchange.
     """
-    half = F.pmod(F.xxhash64(id_col), F.lit(2)).cast("byte")
-    words = F.transform(F.regexp_extract_all(F.coalesce(text_col, F.lit("")), F.lit(WORD),
-                                             F.lit(0)), lambda w: F.xxhash64(w))
-    rows = docs.select(F.col(id_col).alias("id"), half.alias("half"), words.alias("words"))
-    start = F.array(F.lit(0).cast("long"))
-    pairs = rows.select("id", "half", F.explode(F.arrays_zip(
-        F.concat(start, "words").alias("before"), "words")).alias("p")).select(
-        "id", "half", "p.before", F.col("p.words").alias("word")).where("word is not null")
-    grams = pairs.groupBy("id", "half", "before", "word").agg(F.count("*").alias("n"))
-    other = (1 - F.col("half")).cast("byte").alias("half")
-    pair_counts = stored(grams.groupBy("half", "before", "word").agg(F.sum("n").alias("both"))
-                         .select(other, "before", "word", "both"))
-    word_counts = stored(pair_counts.groupBy("half", "word").agg(F.sum("both").alias("alone")))
-    before_counts = pair_counts.groupBy("half", "before").agg(F.sum("both").alias("context"))
-    totals = word_counts.groupBy("half").agg(F.sum("alone").alias("all"))
-    backoff = F.log(BACKOFF * F.coalesce("alone", F.lit(0.5)) / F.coalesce("all", F.lit(1)))
-    logs = F.when(F.col("both").isNotNull(), F.log(F.col("both") / F.col("context"))).otherwise(
-        backoff)
-    scored = (grams.join(pair_counts, ["half", "before", "word"], "left")
-              .join(stored(before_counts), ["half", "before"], "left")
-              .join(word_counts, ["half", "word"], "left")
-              .join(F.broadcast(totals), "half", "left")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    pairs = stored(word_pairs(texts).groupBy("before", "word").agg(F.count("*").alias("both")))
+    befores = stored(pairs.groupBy("before").agg(F.sum("both").alias("context")))
+    words = stored(pairs.groupBy("word").agg(F.sum("both").alias("alone")))
+    known = stored(pairs.join(befores, "before").join(words, "word"))
+    total = words.agg(F.sum("alone")).first()[0] or 0
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+    def own(*keys: str):
+        return F.sum("n").over(Window.partitionBy("id", *keys))
+
+    grams = (word_pairs(texts.repartition(size // TEXT_BYTES + 1, "id"))
+             .groupBy("id", "before", "word").agg(F.count("*").alias("n"))
+             .withColumn("own_context", own("before")).withColumn("own_alone", own("word"))
+             .withColumn("own_total", own()))
+    both, context = F.col("both") - F.col("n"), F.col("context") - F.col("own_context")
+    alone = F.greatest(F.col("alone") - F.col("own_alone"), F.lit(0.5))
+    others = F.greatest(F.lit(total) - F.col("own_total"), F.lit(1))
+    logs = F.when(both > 0, F.log(both / context)).otherwise(F.log(BACKOFF * alone / others))
+    scored = (grams.join(known, ["before", "word"])
               .groupBy("id").agg(F.sum("n").alias("n_words"),
                                  (F.sum(F.col("n") * logs) / F.sum("n")).alias("score")))
     every = docs.select(F.col(id_col).alias("id")).distinct().alias("e")
