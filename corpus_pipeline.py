@@ -35,14 +35,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents repeated or left out so that sources get their weights' share of words."""
-    sizes = stored(docs.select("doc_id", "source", F.coalesce(F.regexp_count(
-        "text", F.lit(queries.WORD)), F.lit(0)).cast("long").alias("size")))
+    version = F.xxhash64("text")
+    sizes = stored(docs.select("doc_id", "source", version.alias("version"), F.coalesce(
+        F.regexp_count("text", F.lit(queries.WORD)), F.lit(0)).cast("long").alias("size")))
     _, targets = queries.source_targets(sizes)
     copies = (source_mix.mix_sources(sizes, targets, size_col="size").where("copies > 0")
-              .groupBy("doc_id").agg(F.max("copies").alias("copies")))
-    return (docs.join(copies, "doc_id")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(docs.columns))
+              .select("doc_id", "source", "version", "copies").distinct())
+    # Ids may be missing or shared, so a document is known by its source and text as well.
+    return (docs.withColumn("version", version).alias("d").join(
+        copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id"))
+        & F.col("d.source").eqNullSafe(F.col("c.source"))
+        & (F.col("d.version") == F.col("c.version")))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("c.copies"))))
+        .select(*[F.col(f"d.{name}") for name in docs.columns]))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
