@@ -26,6 +26,8 @@ KINDS = (
     Kind("hex", r"[0-9a-f]{24,}", 0, 24),
 )
 LIVE = "live"
+# An owner's own copies and forks spread a key over a few repositories, not over more.
+MAX_REPOSITORIES = 10
 
 
 def _matches(text: Column, kind: Kind) -> Column:
@@ -68,13 +70,14 @@ def looks_random(value: Column) -> Column:
 
 def scan_secrets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                  repository_col: str = "doc_id", owner_col: str = "source",
-                 max_owners: int = 1) -> DataFrame:
+                 max_owners: int = 1, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """One row for each row of ``docs``: its id and its credential-like ``candidates``.
 
     ``KINDS`` find the candidates.  Hashes of their values are counted over the whole
-    corpus by distinct repository and owner: a value that more than ``max_owners`` owners
-    hold is a copied example; one that belongs to few owners and looks random is live.
-    Null owners count as one unnamed owner.
+    corpus by distinct repository and owner: a value that more than ``max_owners`` owners or
+    more than ``max_repositories`` repositories hold is a copied example; one that few of
+    both hold and that looks random is live.  Null owners count as one unnamed owner; null
+    repositories are not counted.
 
     ``candidates`` is an array of (start, order, kind, end, value_start, repositories,
     owners, live), sorted by start and then in the order of ``KINDS``; it is empty for
@@ -93,7 +96,8 @@ def scan_secrets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     holders = stored(found.groupBy("value").agg(
         F.count_distinct("repository").alias("repositories"),
         F.count_distinct("owner").alias("owners")))
-    live = F.col("random") & (F.col("owners") <= max_owners)
+    live = (F.col("random") & (F.col("owners") <= max_owners)
+            & (F.col("repositories") <= max_repositories))
     judged = (found.join(holders, "value").groupBy("id", "version").agg(
         F.array_sort(F.collect_set(F.struct(
             "start", "order", "kind", "end", "value_start", "repositories", "owners",
