@@ -2,6 +2,8 @@
 
 Repetitive text compresses far better than prose and random text far worse.  How well
 prose compresses depends on its length, so each band of lengths has limits of its own.
+Random hexadecimal digits compress like prose; they show by letters that do not depend on
+the letter before.
 """
 
 from __future__ import annotations
@@ -30,15 +32,22 @@ class Band(NamedTuple):
     most: float
 
 
-# Zstandard at level 3 brings prose of most languages to 0.5-0.7 at 500 bytes, 0.4-0.5 at
-# 5 KB and 0.3-0.45 beyond; a short text's frame header weighs too much to judge it.
+# Zstandard at level 3 brings texts of about 90 languages to at most 0.82 at 1 KB, 0.70 at
+# 2 KB, 0.63 at 4 KB, 0.55 at 8 KB and 0.51 at 16 KB, Chinese always being the highest; a
+# short text's frame header weighs too much to judge it.
 BANDS = (
     Band(0, 0.0, float("inf")),
     Band(256, 0.30, 0.95),
     Band(1024, 0.26, 0.85),
-    Band(4096, 0.22, 0.75),
-    Band(16384, 0.16, 0.70),
+    Band(1536, 0.26, 0.76),
+    Band(2048, 0.26, 0.73),
+    Band(4096, 0.22, 0.66),
+    Band(8192, 0.22, 0.58),
+    Band(16384, 0.16, 0.54),
 )
+RANDOM_FROM_BYTES = 1024
+MIN_DEPENDENCE = 1.3
+MIN_EXPECTED = 60
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
             "n_repeat_words long, ratio double, bad_chunks double, "
             "base_failed boolean, kept boolean")
@@ -60,14 +69,38 @@ def repeated_words(words: list[bytes]) -> int:
     return int(covered.sum())
 
 
+def letter_pairs(data: bytes) -> tuple[float, float]:
+    """Equal pairs of neighbouring letters within words: found, and expected by chance."""
+    points = np.frombuffer(data.decode(errors="ignore").encode("utf-32-le"), "<u4").astype(np.int64)
+    letter = points > 32
+    pairs = ((points[:-1] << 21) + points[1:])[letter[:-1] & letter[1:]]
+    n, m = float(letter.sum()), float(len(pairs))
+    if m < 2:
+        return 0.0, 0.0
+    one = np.unique(points[letter], return_counts=True)[1].astype(float)
+    two = np.unique(pairs, return_counts=True)[1].astype(float)
+    return two @ (two - 1) / 2, (one @ (one - 1) / (n * (n - 1))) ** 2 * m * (m - 1) / 2
+
+
+def looks_random(data: bytes) -> bool:
+    """Whether pairs of letters recur hardly more than those of independent letters would.
+
+    Texts with too many different letters for their length, as short Chinese ones, are not
+    judged.
+    """
+    found, expected = letter_pairs(data)
+    return expected >= MIN_EXPECTED and found < MIN_DEPENDENCE * expected
+
+
 def in_band(compressor: zstandard.ZstdCompressor, data: bytes,
             bands: tuple[Band, ...]) -> tuple[float, bool]:
-    """The ratio of ``data`` and whether its length's limits allow it."""
+    """The ratio of ``data`` and whether its length's limits allow it and it is not random."""
     if not data:
         return 0.0, True
     ratio = len(compressor.compress(data)) / len(data)
     band = max(b for b in bands if b.from_bytes <= len(data))
-    return ratio, band.least <= ratio <= band.most
+    ok = band.least <= ratio <= band.most
+    return ratio, ok and not (len(data) >= RANDOM_FROM_BYTES and looks_random(data))
 
 
 def measure(text: str | None, compressor: zstandard.ZstdCompressor,
@@ -99,7 +132,8 @@ def judge_quality(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
 
     ``base_failed`` marks texts of under 50 words or with over half of their words in
     repeated windows of three.  ``kept`` also needs the whole text's compression ratio
-    within its length's band, and no more than a quarter of its 4 KB chunks outside theirs.
+    within its length's band and letters that depend on each other, and no more than a
+    quarter of its 4 KB chunks failing the same.
     Null and empty texts have no words, so they fail.  Every row is judged by itself.
     """
     return docs.withColumn("quality", F.pandas_udf(measure_texts, MEASURES)(text_col))
