@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meteoscope.llm import (
     byte_bpe,
+    decontamination,
     embedding_join,
     line_dedup,
     lm_scores,
@@ -19,6 +20,8 @@ from meteoscope.llm import (
     secret_scan,
     sharding,
     source_mix,
+    token_alignment,
+    whitening,
 )
 from meteoscope.llm.tables import stored
 
@@ -130,3 +133,23 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """How well the words of each document follow each other, judged by the rest of the corpus."""
     return lm_scores.score_documents(read_table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding on the 16 leading principal components, scaled to unit variance."""
+    return whitening.whitened_components(read_table(spark, root, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How byte-level BPE and sentencepiece tokens of each document line up."""
+    return token_alignment.align_tokenizers(read_table(spark, root, "documents"),
+                                            byte_bpe.read_ranks(), token_alignment.read_pieces())
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Words of each document that repeat ten successive words of a benchmark item."""
+    hits = decontamination.benchmark_hits(read_table(spark, root, "documents"),
+                                          read_table(spark, root, "benchmark"))
+    return hits.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                       F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                       (F.col("n_hit") > 0).alias("contaminated"), "spans")
