@@ -47,17 +47,20 @@ def commit_batch(store: TableStore, batch: str, changes: DataFrame) -> bool:
     """Add a batch of changes to the totals, once: False if it was committed before.
 
     The new totals and the batch's name become visible together, so a batch that is run
-    again after a failure counts once.  Null keys are groups of their own.  Only the
+    again after a failure counts once.  If another batch is committed meanwhile, this one raises
+    ``PublishConflict`` and is to be run again.  Null keys are groups of their own.  Only the
     batch's documents are read; what is stored has one row for each group.
     """
-    done = store.read(GROUP, BATCHES)
+    published = store.manifest(GROUP)
+    done = store.read(GROUP, BATCHES, at=published)
     if done is not None and not done.where(F.col("batch") == batch).isEmpty():
         return False
     name = store.spark.createDataFrame([(batch,)], "batch string")
-    delta, old = _summed(changes), store.read(GROUP, TOTALS)
+    delta, old = _summed(changes), store.read(GROUP, TOTALS, at=published)
     store.publish(GROUP, {
         TOTALS: delta if old is None else _summed(old.unionByName(delta)),
-        BATCHES: name if done is None else done.unionByName(name)})
+        BATCHES: name if done is None else done.unionByName(name)},
+        since=published)
     return True
 
 
