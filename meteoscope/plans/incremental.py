@@ -37,12 +37,13 @@ def refresh_star(spark: SparkSession, store: TableStore, new_lines: DataFrame,
     if not years:
         return
     apply_lines(store, new_lines)
+    published = store.manifest(STAR_GROUP)
     hist = history.history_view(store.read(HISTORY_GROUP, HISTORY_TABLE, partitions=years))
     cur = store.read(CURRENT_GROUP, "current_global")
     daily = conform.unify_sources(
         cur.filter(_year_filter(F.year(epoch_to_utc_date("timestamp_donnees")), years)), hist)
 
-    old_dim = store.read(STAR_GROUP, "dim_ville")
+    old_dim = store.read(STAR_GROUP, "dim_ville", at=published)
     names = old_dim.select("ville").unionByName(
         daily.select("ville").filter(F.col("ville").isNotNull())).distinct()
     new_dim = star.dim_ville(names, cities).persist()
@@ -52,7 +53,7 @@ def refresh_star(spark: SparkSession, store: TableStore, new_lines: DataFrame,
 
     moved_years = []
     if not changed.isEmpty():
-        old_fact = store.read(STAR_GROUP, "fact_weather").withColumn(
+        old_fact = store.read(STAR_GROUP, "fact_weather", at=published).withColumn(
             PARTITION, F.substring("date_id", 1, 4).cast("int"))
         moved_years = [r[0] for r in old_fact.join(
             changed.select(F.col("old_id").alias("ville_id")), "ville_id", "left_semi")
@@ -61,7 +62,7 @@ def refresh_star(spark: SparkSession, store: TableStore, new_lines: DataFrame,
 
     fact = star.fact_weather(daily, new_dim).select(*FACT_COLUMNS)
     if only_moved:
-        remapped = (store.read(STAR_GROUP, "fact_weather", partitions=only_moved)
+        remapped = (store.read(STAR_GROUP, "fact_weather", partitions=only_moved, at=published)
                     .join(remap.select(F.col("old_id").alias("ville_id"), "new_id"), "ville_id",
                           "left")
                     .withColumn("ville_id", F.coalesce("new_id", "ville_id"))
@@ -69,9 +70,11 @@ def refresh_star(spark: SparkSession, store: TableStore, new_lines: DataFrame,
         fact = fact.unionByName(remapped)
     fact = fact.withColumn(
         PARTITION, F.substring("date_id", 1, 4).cast("int"))
-    dates = (store.read(STAR_GROUP, "dim_temps").unionByName(star.dim_temps(daily))
+    dates = (store.read(STAR_GROUP, "dim_temps", at=published)
+             .unionByName(star.dim_temps(daily))
              .dropDuplicates(["date_id"]))
     store.publish(STAR_GROUP, {"fact_weather": fact, "dim_ville": new_dim, "dim_temps": dates},
                   partitions={"fact_weather": (PARTITION, sorted(set(years) | set(moved_years),
-                                                                 key=lambda y: (y is None, y)))})
+                                                                 key=lambda y: (y is None, y)))},
+                  since=published)
     new_dim.unpersist()

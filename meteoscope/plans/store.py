@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 _COMMITS = "_commits"
 NULL_PARTITION = "__null__"
+_NEWEST = {"newest": True}
 
 
 class PublishConflict(RuntimeError):
@@ -94,14 +95,16 @@ class TableStore:
             return None
         return json.loads(self._read_text(f"{self.root}/{group}/{_COMMITS}/{names[-1]}"))
 
-    def read(self, group: str, name: str, partitions: Iterable | None = None
-             ) -> DataFrame | None:
+    def read(self, group: str, name: str, partitions: Iterable | None = None,
+             at: dict | None = _NEWEST) -> DataFrame | None:
         """The published table ``name`` of ``group``, or None when it was never published.
 
+        ``at`` is the manifest to read from, by default the newest one.
+
         For a partitioned table, ``partitions`` limits the read to those partition
         values: only their folders are listed and scanned.
         """
-        m = self.manifest(group)
+        m = self.manifest(group) if at is _NEWEST else at
         if m is None or name not in m["tables"]:
             return None
         entry = m["tables"][name]
@@ -117,7 +120,8 @@ class TableStore:
 
     def publish(self, group: str, tables: dict[str, DataFrame],
                 partitions: dict[str, tuple[str, Iterable | None]] | None = None,
-                sort_by: dict[str, list[str]] | None = None) -> str:
+                sort_by: dict[str, list[str]] | None = None,
+                since: dict | None = _NEWEST) -> str:
         """Write ``tables`` into a new version of ``group`` and commit them together.
 
         ``partitions`` maps a table name to ``(column, touched)``: the table is
@@ -129,13 +133,16 @@ class TableStore:
         are balanced even when one key is hot, and readers filtering on those
         columns skip row groups.
 
-        Raises :class:`PublishConflict` if another job has committed one of ``tables``
-        since this call began; other tables it committed are kept.
+        A job that builds ``tables`` on published ones takes the manifest once, reads ``at``
+        it and passes it as ``since``.  Raises :class:`PublishConflict` if another job has
+        committed one of ``tables`` after ``since`` (by default, after this call began), so that
+        no update is lost; other tables it committed are kept.
         """
         partitions = partitions or {}
         sort_by = sort_by or {}
         version = new_version()
-        before = (self.manifest(group) or {"tables": {}})["tables"]
+        start = self.manifest(group) if since is _NEWEST else since
+        before = (start or {"tables": {}})["tables"]
         entries = {}
         for name, df in tables.items():
             base = f"{self.root}/{group}/{version}/{name}"

@@ -46,28 +46,31 @@ def _analysis(cur: DataFrame, stats: DataFrame) -> DataFrame:
 def refresh_city_stats(spark: SparkSession, store: TableStore, touched: DataFrame) -> None:
     """Recompute the statistics of the ``touched`` cities (one-column DataFrame) from the
     stored history, keep those of other cities, and republish them with the analysis."""
+    published = store.manifest(ANALYSIS_GROUP)
     hist = stored_history(store)
     fresh = indicators.city_baseline(
         hist.select(*HISTORY_COLUMNS).join(touched, "ville", "left_semi"))
-    old = store.read(ANALYSIS_GROUP, "city_stats")
+    old = store.read(ANALYSIS_GROUP, "city_stats", at=published)
     stats = fresh if old is None else old.join(touched, "ville", "left_anti").unionByName(fresh)
     tables = {"city_stats": stats}
     cur = store.read(CURRENT_GROUP, "current_stored")
     if cur is not None:
         tables["climate_analysis"] = _analysis(cur, stats)
-    store.publish(ANALYSIS_GROUP, tables)
+    store.publish(ANALYSIS_GROUP, tables, since=published)
 
 
 def republish_analysis(spark: SparkSession, store: TableStore) -> None:
     """Rejoin the stored current rows to the published statistics and publish the analysis."""
+    published = store.manifest(ANALYSIS_GROUP)
     cur = store.read(CURRENT_GROUP, "current_stored")
     if cur is None:
         return
-    stats = store.read(ANALYSIS_GROUP, "city_stats")
+    stats = store.read(ANALYSIS_GROUP, "city_stats", at=published)
     if stats is None:
         stats = indicators.city_baseline(history.history_view(history.upsert_history(
             history.delivered_lines(spark.createDataFrame([], ARCHIVE_ROWS)))))
-    store.publish(ANALYSIS_GROUP, {"climate_analysis": _analysis(cur, stats)})
+    store.publish(ANALYSIS_GROUP, {"climate_analysis": _analysis(cur, stats)},
+                  since=published)
 
 
 def stream_climate_analysis(spark: SparkSession, snapshot_landing: str, archive_landing: str,

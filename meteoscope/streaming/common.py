@@ -43,13 +43,15 @@ def upsert_keyed(store: TableStore, group: str, name: str, rows: DataFrame,
     ``order`` tuple winning whole.  Only the partitions (``partition`` values) the
     rows touch are read and rewritten; ``extra`` tables are committed with it.
     A key always maps to one partition value, so merging within partitions is
-    merging the whole table."""
+    merging the whole table.  If another job changes the table meanwhile, this one fails with
+    ``PublishConflict`` and is to be run again."""
     rows = rows.withColumn(PARTITION, partition).persist()
     try:
         touched = [r[0] for r in rows.select(PARTITION).distinct().collect()]
         if not touched:
             return
-        stored = store.read(group, name, partitions=touched)
+        published = store.manifest(group)
+        stored = store.read(group, name, partitions=touched, at=published)
         base = rows
         if stored is not None:
             base = stored.withColumn(PARTITION, partition).unionByName(rows)
@@ -57,6 +59,7 @@ def upsert_keyed(store: TableStore, group: str, name: str, rows: DataFrame,
         merged = (latest_per_key(base, list(keys), list(order), rest)
                   .withColumn(PARTITION, partition))
         store.publish(group, {name: merged, **(extra or {})},
-                      partitions={name: (PARTITION, touched)}, sort_by={name: list(keys)})
+                      partitions={name: (PARTITION, touched)}, sort_by={name: list(keys)},
+                      since=published)
     finally:
         rows.unpersist()

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from builders import archive_rows
 from comparison import diff_frames
 from pyspark.sql import functions as F
 
@@ -8,6 +9,7 @@ from meteoscope.operators import history
 from meteoscope.plans import current, incremental, inputs, jobs, star
 from meteoscope.plans.store import PublishConflict, TableStore
 from meteoscope.sources.landing import read_landed
+from meteoscope.streaming import history_stream
 
 
 def test_partitioned_publish_replaces_only_touched_partitions(spark, scratch_dir):
@@ -103,3 +105,25 @@ def test_overlapping_publishes_lose_nothing(spark, scratch_dir, monkeypatch):
     waiting.append({"b": spark.range(5)})
     slow.publish("g", {"a": spark.range(6)})
     assert slow.row_count("g", "a") == 6 and slow.row_count("g", "b") == 5
+
+
+def test_a_delivery_landing_between_read_and_publish_is_not_lost(spark, scratch_dir, monkeypatch):
+    def lines(ville):
+        return history.delivered_lines(archive_rows(
+            spark, [(f"{ville}.csv", 1, 1, ville, "2024-05-01", 20.0, 10.0, 0.0, 0.0, None)]))
+
+    slow, fast = TableStore(spark, scratch_dir), TableStore(spark, scratch_dir)
+    history_stream.apply_lines(slow, lines("Paris"))
+    publish = slow.publish
+
+    def overtaken(*args, **kwargs):
+        history_stream.apply_lines(fast, lines("Tokyo"))
+        return publish(*args, **kwargs)
+
+    monkeypatch.setattr(slow, "publish", overtaken)
+    with pytest.raises(PublishConflict):
+        history_stream.apply_lines(slow, lines("Moscow"))
+    monkeypatch.undo()
+    history_stream.apply_lines(slow, lines("Moscow"))
+    assert {r.ville for r in history_stream.stored_history(slow).collect()} == {
+        "Paris", "Tokyo", "Moscow"}
