@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meteoscope.operators import indicators
+from meteoscope.operators import as_known, indicators
 from meteoscope.plans.inputs import current_table, history_table, snapshot_lines
-from meteoscope.sources import payloads, snapshot_files
+from meteoscope.sources import fields, payloads, snapshot_files
 from meteoscope.sources.landing import read_landed
 
 
@@ -82,3 +83,16 @@ def archive_payload_history(spark: SparkSession, root: str) -> DataFrame:
     """All accepted archive responses upserted per (ville, date), the latest fetch winning."""
     parsed = _archive_parsed(spark, root)
     return payloads.archive_upsert(payloads.archive_days(parsed))
+
+
+def anomaly_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Each accepted reading against the monthly normal known when it was taken."""
+    return as_known.anomaly_as_known(_current_parsed(spark, root), _archive_parsed(spark, root))
+
+
+def response_field_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every field that the two weather services send, with its types, share and first day."""
+    columns = ["source", "payload_id", "http_status", "fetched_at", "body"]
+    landed = [read_landed(spark, root, f"{source}_payloads").withColumn("source", F.lit(source))
+              .select(columns) for source in ("current", "archive")]
+    return fields.field_inventory(landed[0].unionByName(landed[1]))

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoscope.functions import city_slug
+from meteoscope.operators import calendar, deliveries, regional, trends
 from meteoscope.operators import history as ops
 from meteoscope.operators.indicators import city_baseline
-from meteoscope.plans.inputs import archive_lines, history_table
+from meteoscope.plans.inputs import archive_lines, cities, history_table
 from meteoscope.schemas import HISTORY_COLUMNS, HISTORY_STATS_COLUMNS
+from meteoscope.scratch import stored
+from meteoscope.sources.landing import read_landed
 
 
 def merge_history_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -97,3 +100,47 @@ def revision_by_age(spark: SparkSession, root: str) -> DataFrame:
 def city_climate_type(spark: SparkSession, root: str) -> DataFrame:
     """The climate type of each city as a whole, from its monthly normals."""
     return ops.climate_types(history_table(spark, root))
+
+
+def rolling_delivery_profile(spark: SparkSession, root: str, duree: int = 12) -> DataFrame:
+    """Per city and month: days delivered and temperature percentiles over the trailing
+    ``duree`` months of deliveries, from stored summaries."""
+    summaries = stored(deliveries.delivery_summaries(read_landed(spark, root, "archive_rows")))
+    return deliveries.delivery_profile(summaries, duree)
+
+
+def regional_heat_waves(spark: SparkSession, root: str, rayon_km: float = 1000.0) -> DataFrame:
+    """Heat waves of neighbouring cities joined into regional events."""
+    return regional.regional_events(heat_waves(spark, root), cities(spark, root), rayon_km)
+
+
+def warming_significance(spark: SparkSession, root: str) -> DataFrame:
+    """Per city, a warming trend that seasons and outliers don't sway, and its significance."""
+    return trends.warming_significance(history_table(spark, root))
+
+
+def climate_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per city, the month in which its temperature level most likely shifted."""
+    return trends.climate_breaks(history_table(spark, root))
+
+
+def heat_return_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Per city, the daily maximum to expect once in 10 and once in 50 years."""
+    return trends.heat_return_levels(history_table(spark, root))
+
+
+def filled_history(spark: SparkSession, root: str, max_trou: int = 3) -> DataFrame:
+    """An unbroken daily calendar of each city, with short temperature gaps filled."""
+    return calendar.filled_history(history_table(spark, root), max_trou)
+
+
+def yearly_climate_indices(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and year: frost, heat, tropical nights, heavy rain, dry and wet spells."""
+    return calendar.yearly_indices(history_table(spark, root))
+
+
+def archive_request_plan(spark: SparkSession, root: str, as_of: str = "2026-12-31",
+                         days: int = 1095, provisoire: int = 10, ecart: int = 30) -> DataFrame:
+    """The ranges of days to request again: missing, incomplete or still provisional ones."""
+    return calendar.request_plan(history_table(spark, root), cities(spark, root), as_of, days,
+                                 provisoire, ecart)
