@@ -11,12 +11,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteoscope.llm.components import connected_components
 from meteoscope.llm.shingles import shingle_set
 from meteoscope.llm.tables import stored
+from meteoscope.operators.components import connected_components
 
 GROUP_HASHES = 2
 RECALL = 0.9998
@@ -165,14 +165,18 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     firsts = stored(sketches.where("n > 0 and id is not null").groupBy(same).agg(
         F.min(F.struct("id", "version", "row")).alias("first")))
     nodes = sketches.join(firsts.select(F.col("first.row").alias("row")), "row", "left_semi")
-    keys = nodes.select("id", "version", "n", F.explode(F.flatten(F.transform(
+    keys = nodes.select("row", F.explode(F.flatten(F.transform(
         "left", lambda x, i: F.transform("right", lambda y, j: F.xxhash64(x, y, i, j)))))
         .alias("bucket"))
+    # The keys are exchanged once; most belong to a single set and go no further.
+    alone = F.count(F.lit(1)).over(Window.partitionBy("bucket")) == 1
+    keys = stored(keys.withColumn("alone", alone).where("not alone").select("row", "bucket")
+                  .join(nodes.select("row", "id", "version", "n"), "row"))
     # Buckets with the same members, by count, sizes and hashes, are compared once.
     member = F.xxhash64("id", "version")
     buckets = (keys.groupBy("bucket").agg(
         F.count("*").alias("rows"), F.sum("n").alias("shingles"), F.bit_xor(member).alias("x"))
-        .where("rows > 1").groupBy("rows", "shingles", "x").agg(F.min("bucket").alias("bucket")))
+        .groupBy("rows", "shingles", "x").agg(F.min("bucket").alias("bucket")))
     buckets = stored(buckets.select("bucket", F.greatest(
         F.ceil(F.col("rows") / BLOCK_ROWS), F.ceil(F.col("shingles") / BLOCK_SHINGLES))
         .cast("int").alias("g")))
