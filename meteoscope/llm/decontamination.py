@@ -23,7 +23,8 @@ from meteoscope.llm.tables import stored
 CELLS = 1 << 23
 _PAGE = 1 << 15
 _KEPT = (string.digits + string.ascii_letters).encode()
-_SPACED = bytes(b if b in _KEPT or b > 0x7F else 0x20 for b in range(256))
+_WORDS_ONLY = bytes(ord(chr(b).lower()) if b in _KEPT else b if b > 0x7F else 0x20
+                    for b in range(256))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _HALF = np.uint64(32)
@@ -33,7 +34,7 @@ KEY = ["size", "print", "window"]
 
 def plain_word_hashes(text: str | None) -> np.ndarray:
     """A hash for each run of ASCII letters, digits and non-ASCII characters, A-Z lowered."""
-    return word_hashes((text or "").encode().translate(_SPACED).decode())
+    return word_hashes(text, _WORDS_ONLY)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

@@ -1,67 +1,172 @@
-"""Stupid-backoff language-model scores of documents, computed with joins.
+"""Stupid-backoff language-model scores of documents, from n-gram counts of the whole corpus.
 
-Each document is scored with the counts of all others: its own are taken off the corpus's,
-so that no text vouches for itself.
+Documents are dealt into batches of about a million words.  A batch sends each of its distinct
+n-grams once, as a hash, to the part of the count table that its hash belongs to, and gets the
+n-gram's count in all batches back.  So tables are partitioned by hash and joined to the n-grams,
+while an n-gram takes a few bytes a batch instead of a row for each document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteoscope.llm.shingles import word_hashes
 from meteoscope.llm.tables import stored
 
 BACKOFF = 0.4
-WORD = r"[^\x20\x09-\x0D]+"
-TEXT_BYTES = 1 << 24
+BATCH_WORDS = 1 << 20
+PART_WORDS = 1 << 22
+_SPACED = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_MIX = np.uint64(0xBF58476D1CE4E5B9)
+_HALF = np.uint64(32)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Numbers with their first bytes together, then their second ones, so that they compress."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(data, np.uint8).reshape(size, len(data) // size)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _batch(place: int, ids: list, words: list[np.ndarray]) -> pd.DataFrame:
+    known, index = np.unique(np.concatenate(words), return_inverse=True)
+    return pd.DataFrame({
+        "batch": [place], "ids": [ids], "sizes": [packed(np.array([len(w) for w in words]))],
+        "known": [known.tobytes()], "words": [packed(index.astype(np.uint32))]})
+
+
+def batched(texts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows of (id, text) as batches of word hashes, each with at least one document."""
+    place, ids, words, held = TaskContext.get().partitionId() << 32, [], [], 0
+    for rows in texts:
+        for i, text in zip(rows["id"], rows["text"]):
+            ids.append(i)
+            words.append(word_hashes(text, _SPACED))
+            held += len(words[-1])
+            if held >= BATCH_WORDS:
+                yield _batch(place, ids, words)
+                place, ids, words, held = place + 1, [], [], 0
+    if ids:
+        yield _batch(place, ids, words)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> _HALF)) * _MIX
+    return values ^ (values >> _HALF)
+
+
+def ngrams(words: np.ndarray, sizes: np.ndarray, order: int) -> np.ndarray:
+    """Hashes that end at each word: 1 to ``order`` words, then what comes before it in 2 to
+    ``order`` words.  Words before the start of a text are 0."""
+    at = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    gram, before = [_mixed(words + np.uint64(1))], [np.zeros(len(words), np.uint64)]
+    for k in range(1, order):
+        earlier = np.concatenate([np.zeros(k, np.uint64), words[:-k]])[: len(words)]
+        earlier[at < k] = 0
+        gram.append(_mixed(gram[-1] * _STEP + earlier + np.uint64(k)))
+        before.append(_mixed(before[-1] * _STEP + earlier + np.uint64(order + k)))
+    return np.concatenate([*gram, *before[1:]])
+
+
+def _read(row: pd.Series, order: int) -> tuple[np.ndarray, np.ndarray]:
+    words = np.frombuffer(row["known"], np.uint64)[unpacked(row["words"], np.uint32)]
+    sizes = unpacked(row["sizes"], np.int64)
+    return sizes, ngrams(words, sizes, order)
+
+
+def _sent(order: int, bits: int):
+    """Batches -> the distinct n-grams and their counts, a row for each part of the hashes."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for _, row in rows.iterrows():
+                keys, counts = np.unique(_read(row, order)[1], return_counts=True)
+                part = (keys >> np.uint64(63 - bits)) >> np.uint64(1)
+                starts = np.flatnonzero(np.diff(part.astype(np.int64), prepend=-1))
+                ends = np.append(starts, len(keys))[1:]
+                yield pd.DataFrame({
+                    "part": part[starts].astype(np.int64), "batch": row["batch"],
+                    # Differences of sorted hashes have leading zeros.
+                    "keys": [packed(np.diff(keys[i:j], prepend=np.uint64(0)))
+                             for i, j in zip(starts, ends)],
+                    "counts": [packed(counts[i:j]) for i, j in zip(starts, ends)]})
+
+    return run
+
+
+def _totals(rows: pd.DataFrame) -> pd.DataFrame:
+    """One part of the count table: each batch's n-grams with their counts in all batches."""
+    keys = [np.cumsum(unpacked(k, np.uint64), dtype=np.uint64) for k in rows["keys"]]
+    counts = np.concatenate([unpacked(c, np.int64) for c in rows["counts"]])
+    place = np.unique(np.concatenate(keys), return_inverse=True)[1]
+    total = np.zeros(place.max() + 1, np.int64)
+    np.add.at(total, place, counts)
+    split = np.split(total[place], np.cumsum([len(k) for k in keys])[:-1])
+    return pd.DataFrame({"part": rows["part"], "batch": rows["batch"],
+                         "totals": [packed(t) for t in split]})
+
+
+def _scored(order: int, n_words: int):
+    """A batch and the counts of its n-grams -> (id, n_words, score) of its documents."""
 
+    def run(batch: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
+        row = batch.iloc[0]
+        sizes, keys = _read(row, order)
+        doc = np.repeat(np.arange(len(sizes)), sizes)
+        place = np.unique(keys, return_inverse=True)[1]
+        total = np.concatenate([np.empty(0, np.int64), *(
+            unpacked(t, np.int64) for t in totals.sort_values("part")["totals"])])
+        # A document's own counts are taken off, so that no text vouches for itself.
+        _, own, n = np.unique(place * len(sizes) + np.tile(doc, 2 * order - 1), return_inverse=True,
+                              return_counts=True)
+        others = (total[place] - n[own]).reshape(2 * order - 1, len(doc))
+        alone = np.maximum(others[0], 0.5) / np.maximum(n_words - sizes, 1)[doc]
+        logs = np.log(alone) + (order - 1) * math.log(BACKOFF)
+        for k in range(1, order):
+            seen = others[k] > 0
+            logs[seen] = (np.log(others[k][seen] / others[order - 1 + k][seen])
+                          + (order - 1 - k) * math.log(BACKOFF))
+        sums = np.bincount(doc, logs, len(sizes))
+        return pd.DataFrame({"id": row["ids"], "n_words": sizes,
+                             "score": np.divide(sums, sizes, np.full(len(sizes), np.nan), where=sizes > 0)})
 
-def word_pairs(texts: DataFrame) -> DataFrame:
-    """(id, before, word) for each word of (id, text), as hashes; 0 is the start of a text."""
-    words = F.transform(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD),
-                                             F.lit(0)), lambda w: F.xxhash64(w))
-    start = F.array(F.lit(0).cast("long"))
-    return texts.select("id", words.alias("words")).select("id", F.explode(F.arrays_zip(
-        F.concat(start, "words").alias("before"), "words")).alias("p")).select(
-        "id", "p.before", F.col("p.words").alias("word")).where("word is not null")
+    return run
 
 
-def score_documents(docs: DataFrame, *, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
-    """(id, n_words, score): the mean log of S(word | word before) over a document's words.
+def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
+                    order: int = 2) -> DataFrame:
+    """(id, n_words, score): the mean log of S(word | words before) over a document's words.
 
-    S is count(before, word) / count(before) where the other documents have the pair, else
-    ``BACKOFF`` x count(word) / words; a word they lack counts as half a word.  The first
-    word follows the start of a text.  Words are split at ASCII white space and compared as
-    they are.  A null or empty text has no words and a null score.  Repeated rows and rows
-    that share an id are scored as one document.
+    S is count(words before, word) / count(words before) in the other documents, for the longest
+    run of up to ``order`` words that they have, times ``BACKOFF`` for each word less; a word that
+    they lack counts as half a word.  The first word follows the start of a text.  Words are split
+    at ASCII white space and compared as they are.  A null or empty text has no words and a null
+    score.  Repeated rows are documents of their own, so each is scored with the other's counts.
+    Ids may be null, whole numbers or text; extra columns are ignored.
 
-    Words are hashed to 64 bits.  The counts are stored, so a very common pair's rows can be
-    split over tasks in the join.  Texts are dealt by id in parts of about ``TEXT_BYTES``, so
-    that a document's own counts need no further exchange.
+    N-grams are hashed to 64 bits.  A very long text is a batch of its own.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    pairs = stored(word_pairs(texts).groupBy("before", "word").agg(F.count("*").alias("both")))
-    befores = stored(pairs.groupBy("before").agg(F.sum("both").alias("context")))
-    words = stored(pairs.groupBy("word").agg(F.sum("both").alias("alone")))
-    known = stored(pairs.join(befores, "before").join(words, "word"))
-    total = words.agg(F.sum("alone")).first()[0] or 0
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-
-    def own(*keys: str):
-        return F.sum("n").over(Window.partitionBy("id", *keys))
-
-    grams = (word_pairs(texts.repartition(size // TEXT_BYTES + 1, "id"))
-             .groupBy("id", "before", "word").agg(F.count("*").alias("n"))
-             .withColumn("own_context", own("before")).withColumn("own_alone", own("word"))
-             .withColumn("own_total", own()))
-    both, context = F.col("both") - F.col("n"), F.col("context") - F.col("own_context")
-    alone = F.greatest(F.col("alone") - F.col("own_alone"), F.lit(0.5))
-    others = F.greatest(F.lit(total) - F.col("own_total"), F.lit(1))
-    logs = F.when(both > 0, F.log(both / context)).otherwise(F.log(BACKOFF * alone / others))
-    scored = (grams.join(known, ["before", "word"])
-              .groupBy("id").agg(F.sum("n").alias("n_words"),
-                                 (F.sum(F.col("n") * logs) / F.sum("n")).alias("score")))
-    every = docs.select(F.col(id_col).alias("id")).distinct().alias("e")
-    return every.join(scored.alias("s"), F.col("e.id").eqNullSafe(F.col("s.id")), "left").select(
-        F.col("e.id").alias(id_col), F.coalesce("n_words", F.lit(0)).alias("n_words"), "score")
+    texts = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
+    batches = stored(texts.mapInPandas(
+        batched, "batch long, ids array<string>, sizes binary, known binary, words binary"))
+    n_words = batches.agg(F.sum(F.octet_length("words"))).first()[0] or 0
+    n_words //= np.dtype(np.uint32).itemsize
+    bits = max(n_words // PART_WORDS, 0).bit_length()
+    totals = (batches.mapInPandas(_sent(order, bits), "part long, batch long, keys binary, counts binary")
+              .groupBy("part").applyInPandas(_totals, "part long, batch long, totals binary"))
+    kind = docs.schema[id_col].dataType
+    return (batches.groupBy("batch").cogroup(totals.groupBy("batch"))
+            .applyInPandas(_scored(order, n_words), "id string, n_words long, score double")
+            .select(F.col("id").cast(kind).alias(id_col), "n_words", "score"))

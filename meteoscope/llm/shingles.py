@@ -36,9 +36,9 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> _HALF)
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A hash for each word of the text, in order."""
-    data = (text or "").encode().translate(_PLAIN)
+def word_hashes(text: str | None, bytes_as: bytes = _PLAIN) -> np.ndarray:
+    """A hash for each word of the text, in order; ``bytes_as`` maps its bytes beforehand."""
+    data = (text or "").encode().translate(bytes_as)
     out, at = [], 0
     while at < len(data):
         # Pieces end at white space, so memory stays bounded for very long texts.
