@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from meteoscope.llm.tables import stored
 
 BACKOFF = 0.4
 BATCH_WORDS = 1 << 20
-PART_WORDS = 1 << 22
+PART_WORDS = 1 << 21
 _SPACED = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -30,21 +31,22 @@ _HALF = np.uint64(32)
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Numbers with their first bytes together, then their second ones, so that they compress."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    """Numbers compressed with their first bytes together, then their second ones, and so on."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
     size = np.dtype(kind).itemsize
-    planes = np.frombuffer(data, np.uint8).reshape(size, len(data) // size)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
+    return np.ascontiguousarray(planes.reshape(size, len(planes) // size).T).view(kind).ravel()
 
 
 def _batch(place: int, ids: list, words: list[np.ndarray]) -> pd.DataFrame:
     known, index = np.unique(np.concatenate(words), return_inverse=True)
     return pd.DataFrame({
-        "batch": [place], "ids": [ids], "sizes": [packed(np.array([len(w) for w in words]))],
-        "known": [known.tobytes()], "words": [packed(index.astype(np.uint32))]})
+        "batch": [place], "n": [len(index)], "ids": [ids], "sizes": [packed(np.array([len(w) for w in words]))],
+        "known": [packed(np.diff(known, prepend=np.uint64(0)))], "words": [packed(index.astype(np.uint32))]})
 
 
 def batched(texts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -67,7 +69,7 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> _HALF)
 
 
-def ngrams(words: np.ndarray, sizes: np.ndarray, order: int) -> np.ndarray:
+def ngrams(words: np.ndarray, sizes: np.ndarray, order: int) -> list[np.ndarray]:
     """Hashes that end at each word: 1 to ``order`` words, then what comes before it in 2 to
     ``order`` words.  Words before the start of a text are 0."""
     at = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -77,11 +79,12 @@ def ngrams(words: np.ndarray, sizes: np.ndarray, order: int) -> np.ndarray:
         earlier[at < k] = 0
         gram.append(_mixed(gram[-1] * _STEP + earlier + np.uint64(k)))
         before.append(_mixed(before[-1] * _STEP + earlier + np.uint64(order + k)))
-    return np.concatenate([*gram, *before[1:]])
+    return [*gram, *before[1:]]
 
 
-def _read(row: pd.Series, order: int) -> tuple[np.ndarray, np.ndarray]:
-    words = np.frombuffer(row["known"], np.uint64)[unpacked(row["words"], np.uint32)]
+def _read(row: pd.Series, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    known = np.cumsum(unpacked(row["known"], np.uint64), dtype=np.uint64)
+    words = known[unpacked(row["words"], np.uint32)]
     sizes = unpacked(row["sizes"], np.int64)
     return sizes, ngrams(words, sizes, order)
 
@@ -92,7 +95,7 @@ def _sent(order: int, bits: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for _, row in rows.iterrows():
-                keys, counts = np.unique(_read(row, order)[1], return_counts=True)
+                keys, counts = np.unique(np.concatenate(_read(row, order)[1]), return_counts=True)
                 part = (keys >> np.uint64(63 - bits)) >> np.uint64(1)
                 starts = np.flatnonzero(np.diff(part.astype(np.int64), prepend=-1))
                 ends = np.append(starts, len(keys))[1:]
@@ -125,13 +128,15 @@ def _scored(order: int, n_words: int):
         row = batch.iloc[0]
         sizes, keys = _read(row, order)
         doc = np.repeat(np.arange(len(sizes)), sizes)
-        place = np.unique(keys, return_inverse=True)[1]
         total = np.concatenate([np.empty(0, np.int64), *(
             unpacked(t, np.int64) for t in totals.sort_values("part")["totals"])])
-        # A document's own counts are taken off, so that no text vouches for itself.
-        _, own, n = np.unique(place * len(sizes) + np.tile(doc, 2 * order - 1), return_inverse=True,
-                              return_counts=True)
-        others = (total[place] - n[own]).reshape(2 * order - 1, len(doc))
+        known = np.unique(np.concatenate(keys))
+        others = []
+        while keys:
+            # A document's own counts are taken off, so that no text vouches for itself.
+            place = np.searchsorted(known, keys.pop(0))
+            _, own, n = np.unique(place * len(sizes) + doc, return_inverse=True, return_counts=True)
+            others.append(total[place] - n[own])
         alone = np.maximum(others[0], 0.5) / np.maximum(n_words - sizes, 1)[doc]
         logs = np.log(alone) + (order - 1) * math.log(BACKOFF)
         for k in range(1, order):
@@ -160,10 +165,9 @@ def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     """
     texts = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
     batches = stored(texts.mapInPandas(
-        batched, "batch long, ids array<string>, sizes binary, known binary, words binary"))
-    n_words = batches.agg(F.sum(F.octet_length("words"))).first()[0] or 0
-    n_words //= np.dtype(np.uint32).itemsize
-    bits = max(n_words // PART_WORDS, 0).bit_length()
+        batched, "batch long, n long, ids array<string>, sizes binary, known binary, words binary"))
+    n_words = batches.agg(F.sum("n")).first()[0] or 0
+    bits = (n_words // PART_WORDS).bit_length()
     totals = (batches.mapInPandas(_sent(order, bits), "part long, batch long, keys binary, counts binary")
               .groupBy("part").applyInPandas(_totals, "part long, batch long, totals binary"))
     kind = docs.schema[id_col].dataType
