@@ -43,7 +43,10 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
 
 
 def _batch(place: int, ids: list, words: list[np.ndarray]) -> pd.DataFrame:
-    known, index = np.unique(np.concatenate(words), return_inverse=True)
+    known, index, counts = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
+    # Common words get small numbers, which compress best.
+    order = np.argsort(-counts, kind="stable")
+    known, index = known[order], np.argsort(order)[index]
     return pd.DataFrame({
         "batch": [place], "n": [len(index)], "ids": [ids], "sizes": [packed(np.array([len(w) for w in words]))],
         "known": [packed(np.diff(known, prepend=np.uint64(0)))], "words": [packed(index.astype(np.uint32))]})
