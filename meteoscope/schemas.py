@@ -66,15 +66,16 @@ SNAPSHOT_FIELDS: list[tuple[str, str]] = [
 
 CORRUPT = "_corrupt_record"
 
+# Whole numbers are read as doubles, since services also write them as 50.0.
 CURRENT_BODY = T.StructType([
-    T.StructField("dt", _L),
-    T.StructField("timezone", _I),
+    T.StructField("dt", _D),
+    T.StructField("timezone", _D),
     T.StructField("sys", _struct(("country", _S))),
     T.StructField("main", _struct(("temp", _D), ("temp_min", _D), ("temp_max", _D),
-                                  ("humidity", _I), ("pressure", _I))),
-    T.StructField("wind", _struct(("speed", _D), ("deg", _I))),
+                                  ("humidity", _D), ("pressure", _D))),
+    T.StructField("wind", _struct(("speed", _D), ("deg", _D))),
     T.StructField("rain", _struct(("1h", _D))),
-    T.StructField("clouds", _struct(("all", _I))),
+    T.StructField("clouds", _struct(("all", _D))),
     T.StructField("weather", T.ArrayType(_struct(("description", _S)))),
     T.StructField(CORRUPT, _S),
 ])

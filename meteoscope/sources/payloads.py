@@ -41,9 +41,11 @@ def _parse(body: Column, schema) -> Column:
 
 
 def _not_an_object(body: Column, parsed: Column) -> Column:
-    """Body missing, or not a JSON object (truncated text included)."""
+    """Body missing, or anything but one JSON object (truncated text and text after it included)."""
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
     unparsed = parsed.getField(CORRUPT).isNotNull()
-    return body.isNull() | (F.trim(body) == "") | (unparsed & F.json_object_keys(body).isNull())
+    return (body.isNull() | (F.trim(body) == "") | ~F.coalesce(alone, F.lit(False))
+            | (unparsed & F.json_object_keys(body).isNull()))
 
 
 def parse_current(payloads: DataFrame) -> DataFrame:
@@ -65,15 +67,15 @@ def parse_current(payloads: DataFrame) -> DataFrame:
         "payload_id", "ville", "fetched_at", "http_status", reason.alias("reason"),
         F.coalesce(j.sys.country, F.lit(UNKNOWN_COUNTRY)).alias("pays"),
         F.col("fetched_at").alias("date_extraction"),
-        j.dt.alias("timestamp_donnees"),
+        j.dt.try_cast("bigint").alias("timestamp_donnees"),
         j.main.temp.alias("temperature"), j.main.temp_min.alias("temp_min"),
-        j.main.temp_max.alias("temp_max"), j.main.humidity.alias("humidite"),
-        j.main.pressure.alias("pression"), j.wind.speed.alias("vent_vitesse"),
-        j.wind.deg.alias("vent_direction"),
+        j.main.temp_max.alias("temp_max"), j.main.humidity.try_cast("int").alias("humidite"),
+        j.main.pressure.try_cast("int").alias("pression"), j.wind.speed.alias("vent_vitesse"),
+        j.wind.deg.try_cast("int").alias("vent_direction"),
         F.coalesce(j.rain.getField("1h"), F.lit(0.0)).alias("precipitation"),
-        j.clouds.getField("all").alias("couverture_nuageuse"),
+        j.clouds.getField("all").try_cast("int").alias("couverture_nuageuse"),
         F.try_element_at(j.weather, F.lit(1)).description.alias("conditions"),
-        j.timezone.alias("timezone"),
+        j.timezone.try_cast("int").alias("timezone"),
         F.to_date("fetched_at").alias("date_donnees"),
     )
 

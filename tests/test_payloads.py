@@ -51,6 +51,16 @@ def test_current_defaults_and_reasons(spark):
     assert rejected == 7
 
 
+def test_whole_numbers_with_a_point_and_text_after_the_object(spark):
+    pointed = json.loads(json.dumps(GOOD))
+    pointed["main"] |= {"humidity": 50.0, "pressure": 1012.0}
+    whole = json.dumps(pointed)
+    parsed = _current(spark, [(200, b) for b in (whole, f" {whole}\n", f"{whole} x", f"{whole} {whole}",
+                                                 f"{whole},{whole}", f"{whole},")]).collect()
+    assert [r.reason for r in parsed] == [None, None] + ["bad_json"] * 4
+    assert (parsed[0].humidite, parsed[0].pression, parsed[0].timestamp_donnees) == (50, 1012, 1752823262)
+
+
 def _archive_body(n, ragged=False, drop=None):
     daily = {"time": [f"2025-07-{d:02d}" for d in range(1, n + 1)],
              "temperature_2m_max": [20.0] * n, "temperature_2m_min": [10.0] * n,
