@@ -137,7 +137,8 @@ def _scored(order: int, n_words: int):
         others = []
         while keys:
             # A document's own counts are taken off, so that no text vouches for itself.
-            place = np.searchsorted(known, keys.pop(0))
+            each, place = np.unique(keys.pop(0), return_inverse=True)
+            place = np.searchsorted(known, each)[place]
             _, own, n = np.unique(place * len(sizes) + doc, return_inverse=True, return_counts=True)
             others.append(total[place] - n[own])
         alone = np.maximum(others[0], 0.5) / np.maximum(n_words - sizes, 1)[doc]
