@@ -76,6 +76,24 @@ def typed_fields() -> list[Column]:
     return [_typed(name, kind).alias(name) for name, kind in SNAPSHOT_FIELDS]
 
 
+def marked_lines(lines: DataFrame) -> DataFrame:
+    """Typed lines of every file with a snapshot name, malformed files too.
+
+    ``malformed`` marks the lines without 15 fields, so that a file can still be judged when the
+    rest of its lines arrives later (:func:`lines_of_whole_files`).
+    """
+    name = file_name_of("file_path")
+    return align_to(lines, SNAPSHOT_ROWS).filter(has_snapshot_name(name)).select(
+        "file_path", "line_no", *typed_fields(), run_date_of(name).alias("date_donnees"),
+        F.coalesce(F.col("n_fields") != EXPECTED_FIELDS, F.lit(False)).alias("malformed"))
+
+
+def lines_of_whole_files(marked: DataFrame) -> DataFrame:
+    """The :func:`marked_lines` of files without any malformed line."""
+    bad = marked.filter("malformed").select("file_path").distinct()
+    return marked.join(bad, "file_path", "left_anti").drop("malformed")
+
+
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Every line of the readable files, fields typed, repeated lines kept."""
     return readable_lines(lines).select(

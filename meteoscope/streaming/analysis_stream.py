@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoscope.operators import history, indicators
+from meteoscope.operators import current, history, indicators
 from meteoscope.plans.store import TableStore
 from meteoscope.schemas import (
     ANALYSIS_COLUMNS,
@@ -21,22 +21,36 @@ from meteoscope.schemas import (
     SNAPSHOT_ROWS,
 )
 from meteoscope.sources import snapshot_files
-from meteoscope.streaming.common import file_stream, run_until_caught_up, upsert_keyed
+from meteoscope.streaming.common import (
+    PARTITION,
+    file_stream,
+    run_until_caught_up,
+    upsert_keyed,
+)
 from meteoscope.streaming.history_stream import apply_lines, stored_history
 
-CURRENT_GROUP, ANALYSIS_GROUP = "current_lines", "analysis"
+LINES_GROUP, CURRENT_GROUP, ANALYSIS_GROUP = "snapshot_lines", "current_lines", "analysis"
 
 
 def apply_snapshot_lines(store: TableStore, lines: DataFrame) -> None:
-    """Merge the typed lines of newly landed snapshot files into the stored current table.
+    """Merge newly landed snapshot lines into the stored current table.
 
-    A landed file carries every line of the snapshot files it holds, so a file's
-    validity is decided within one batch.  The stored rows keep (file_path,
-    line_no), so the last reading per (ville, run date) wins in any arrival order.
+    A file's lines may arrive in any number of batches, and one malformed line rules out the whole
+    file.  So all lines are stored with their mark, and the last reading per (ville, run date) is
+    chosen anew in the years that the batch touches.  A file's run date comes from its name, so its
+    lines never lie in different years.
     """
-    typed = snapshot_files.typed_lines(lines).select("file_path", "line_no", *CURRENT_COLUMNS)
-    upsert_keyed(store, CURRENT_GROUP, "current_stored", typed, ["ville", "date_donnees"],
-                 ["file_path", "line_no"], F.year("date_donnees"))
+    years = upsert_keyed(store, LINES_GROUP, "snapshot_lines", snapshot_files.marked_lines(lines),
+                         ["file_path", "line_no"], ["malformed"], F.year("date_donnees"))
+    if not years:
+        return
+    published = store.manifest(CURRENT_GROUP)
+    marked = store.read(LINES_GROUP, "snapshot_lines", partitions=years)
+    merged = current.merge_snapshots(snapshot_files.lines_of_whole_files(marked))
+    store.publish(CURRENT_GROUP, {"current_stored": merged.withColumn(PARTITION,
+                                                                      F.year("date_donnees"))},
+                  partitions={"current_stored": (PARTITION, years)},
+                  sort_by={"current_stored": current.KEY}, since=published)
 
 
 def _analysis(cur: DataFrame, stats: DataFrame) -> DataFrame:

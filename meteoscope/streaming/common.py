@@ -38,18 +38,18 @@ def run_until_caught_up(stream: DataFrame, on_batch: Callable[[DataFrame, int],
 
 def upsert_keyed(store: TableStore, group: str, name: str, rows: DataFrame,
                  keys: Sequence[str], order: Sequence[str], partition: Column,
-                 extra: dict[str, DataFrame] | None = None) -> None:
+                 extra: dict[str, DataFrame] | None = None) -> list:
     """Merge ``rows`` into the published table ``name``: one row per key, the greatest
     ``order`` tuple winning whole.  Only the partitions (``partition`` values) the
     rows touch are read and rewritten; ``extra`` tables are committed with it.
     A key always maps to one partition value, so merging within partitions is
     merging the whole table.  If another job changes the table meanwhile, this one fails with
-    ``PublishConflict`` and is to be run again."""
+    ``PublishConflict`` and is to be run again.  Returns the touched partition values."""
     rows = rows.withColumn(PARTITION, partition).persist()
     try:
         touched = [r[0] for r in rows.select(PARTITION).distinct().collect()]
         if not touched:
-            return
+            return touched
         published = store.manifest(group)
         stored = store.read(group, name, partitions=touched, at=published)
         base = rows
@@ -61,5 +61,6 @@ def upsert_keyed(store: TableStore, group: str, name: str, rows: DataFrame,
         store.publish(group, {name: merged, **(extra or {})},
                       partitions={name: (PARTITION, touched)}, sort_by={name: list(keys)},
                       since=published)
+        return touched
     finally:
         rows.unpersist()

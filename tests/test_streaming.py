@@ -79,6 +79,26 @@ def test_analysis_stream_follows_late_history_corrections(spark, data_dir, scrat
     assert diff_frames(got, want) is None
 
 
+def test_a_late_malformed_line_removes_its_whole_snapshot_file(spark, data_dir, scratch_dir):
+    snaps = read_landed(spark, f"{data_dir}/odd", "snapshot_rows").limit(1)
+    # Made-up files: the second line of the newer one is too short and lands a batch later.
+    first, older, late = (
+        snaps.withColumns({"file_path": F.lit(f"current/{run}/2026-03-01_Ville.csv"),
+                           "ville": F.lit("Ville"), "line_no": F.lit(line).cast("int"),
+                           "n_fields": F.lit(n).cast("int"), "humidite": F.lit(str(line))})
+        for run, line, n in (("r2", 1, 15), ("r1", 7, 15), ("r2", 2, 9)))
+    s_in, h_in, store, ckpt = (os.path.join(scratch_dir, d) for d in ("s", "h", "st", "ck"))
+    _land(read_landed(spark, f"{data_dir}/odd", "archive_rows").limit(0), h_in, "file_name", 1)
+
+    def landed(rows):
+        _land(rows, s_in, "file_path", 1)
+        got = analysis_stream.stream_climate_analysis(spark, s_in, h_in, store, ckpt)
+        return [r.humidite for r in got.collect()]
+
+    assert landed(first.unionByName(older)) == [1]
+    assert landed(late) == [7]
+
+
 def test_history_stream_survives_a_crash_after_publishing(spark, data_dir, scratch_dir,
                                                         monkeypatch):
     root = f"{data_dir}/sf0.001"
