@@ -40,10 +40,13 @@ def rank(df: DataFrame, value: str, *, descending: bool, name: str = "rang") ->
 
 def stability_stats(fd: DataFrame) -> DataFrame:
     """Mean and sample deviation of daily temperature, and mean amplitude, per city."""
-    return fd.groupBy("ville").agg(
-        F.avg("temperature").alias("temperature_moyenne"),
-        F.stddev_samp("temperature").alias("temperature_std"),
-        F.avg("amplitude").alias("amplitude_moyenne"))
+    return fd.groupBy("ville").agg(*_stability())
+
+
+def _stability() -> list[Column]:
+    return [F.avg("temperature").alias("temperature_moyenne"),
+            F.stddev_samp("temperature").alias("temperature_std"),
+            F.avg("amplitude").alias("amplitude_moyenne")]
 
 
 def yearly_mean(fd: DataFrame) -> DataFrame:
@@ -74,11 +77,13 @@ def mean_of_yearly_means(fd: DataFrame) -> DataFrame:
 def warming_trend(fd: DataFrame) -> DataFrame:
     """Least-squares slope of daily temperature on the calendar year, rounded half to even
     to 3 decimals; NULL when the city's rows span fewer than two years."""
+    return fd.groupBy("ville").agg(_trend())
+
+
+def _trend() -> Column:
     slope = F.regr_slope(F.col("temperature"), F.col("annee").cast("double"))
-    years = F.count_distinct(F.when(F.col("temperature").isNotNull(), F.col("annee")))
-    return (fd.groupBy("ville").agg(slope.alias("_slope"), years.alias("_years"))
-            .select("ville", F.when(F.col("_years") >= 2, F.bround("_slope", 3) + F.lit(0.0))
-                    .alias("pente")))
+    year = F.when(F.col("temperature").isNotNull(), F.col("annee"))
+    return F.when(F.max(year) > F.min(year), F.bround(slope, 3) + F.lit(0.0)).alias("pente")
 
 
 def climate_profile(fd: DataFrame) -> DataFrame:
@@ -123,14 +128,21 @@ def seasonal_profile(fd: DataFrame) -> DataFrame:
 
 def rainy_days(fd: DataFrame, threshold: float = 0.0) -> DataFrame:
     """Days with precipitation strictly above ``threshold`` (mm), and days with a value."""
-    return fd.groupBy("ville").agg(
-        F.count_if(F.col("precipitation") > F.lit(float(threshold))).alias("jours_pluie"),
-        F.count("precipitation").alias("jours"))
+    return fd.groupBy("ville").agg(*_rain(threshold))
+
 
+def _rain(threshold: float = 0.0) -> list[Column]:
+    return [F.count_if(F.col("precipitation") > F.lit(float(threshold))).alias("jours_pluie"),
+            F.count("precipitation").alias("jours")]
 
-def city_metric_map(fd: DataFrame, cities_dim: DataFrame, metric: str = "temperature") -> DataFrame:
-    """Mean of one metric per city, with country and coordinates, for a map."""
-    means = fd.groupBy("ville").agg(F.avg(_metric(metric)).alias("valeur"))
+
+def metric_means(fd: DataFrame, metric: str = "temperature") -> DataFrame:
+    """Mean of one metric per city, as ``valeur``."""
+    return fd.groupBy("ville").agg(F.avg(_metric(metric)).alias("valeur"))
+
+
+def city_metric_map(means: DataFrame, cities_dim: DataFrame) -> DataFrame:
+    """The :func:`metric_means` with each city's country and coordinates, for a map."""
     return (cities_dim.join(means, "ville")
             .select("ville_id", "ville", "pays", "latitude", "longitude", "valeur"))
 
@@ -173,17 +185,17 @@ def slice_fact(fd: DataFrame, villes: Sequence[str] | DataFrame,
     return rows.select("ville", "date", "climat_id", _metric(metric).alias("valeur"))
 
 
-def scorecard(fd: DataFrame, cities_dim: DataFrame, history_stats: DataFrame) -> DataFrame:
+def city_figures(fd: DataFrame) -> DataFrame:
+    """One row per city: all the figures that the scorecard ranks or shows."""
+    return (fd.groupBy("ville").agg(*_stability(), _trend(), *_rain())
+            .join(mean_of_yearly_means(fd), "ville"))
+
+
+def scorecard(per_city: DataFrame, cities_dim: DataFrame, history_stats: DataFrame) -> DataFrame:
     """One row per city combining the four rankings, rainy days and the stability index.
 
-    The per-city aggregates are joined into one stored table of one row per city, so the four rankings read it instead of recomputing the
-    city-day rows each time.
+    ``per_city`` holds the :func:`city_figures`; pass them stored, since each ranking reads them.
     """
-    per_city = stored(
-        stability_stats(fd)
-        .join(mean_of_yearly_means(fd), "ville", "full")
-        .join(warming_trend(fd), "ville", "full")
-        .join(rainy_days(fd).select("ville", "jours_pluie"), "ville", "full"))
     ranks = [
         rank(per_city, "temperature_std", descending=False, name="rang_stabilite"),
         rank(per_city, "temperature_annuelle_moyenne", descending=True, name="rang_chaleur"),

@@ -7,6 +7,7 @@ the lazy DataFrames of the other modules.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -17,11 +18,13 @@ from meteoscope.functions import city_slug
 from meteoscope.operators import conform, current, history, indicators, star
 from meteoscope.plans.store import TableStore, new_version
 from meteoscope.schemas import FACT_COLUMNS, HISTORY_COLUMNS
+from meteoscope.scratch import stored
 from meteoscope.session import shared_dir
 from meteoscope.sources import payloads, snapshot_files
 from meteoscope.sources.landing import read_landed
 from meteoscope.streaming.common import PARTITION
 from meteoscope.streaming.history_stream import GROUP as HISTORY_GROUP
+from meteoscope.streaming.history_stream import TABLE as HISTORY_TABLE
 from meteoscope.streaming.history_stream import apply_lines, stored_history
 
 # Groups committed together; history shares its group with the streaming upsert.
@@ -29,7 +32,7 @@ CURRENT_GROUP, ANALYSIS_GROUP, STAR_GROUP = "current", "analysis", "star"
 
 # Every table the daily run publishes, with the group it is committed in.
 REQUIRED_TABLES = [
-    ("current_global", CURRENT_GROUP), ("historical_global", HISTORY_GROUP),
+    ("current_global", CURRENT_GROUP), (HISTORY_TABLE, HISTORY_GROUP),
     ("climate_analysis", ANALYSIS_GROUP), ("fact_weather", STAR_GROUP),
     ("dim_ville", STAR_GROUP), ("dim_temps", STAR_GROUP), ("dim_climat", STAR_GROUP),
 ]
@@ -77,14 +80,23 @@ def _by_slug_and_date(df: DataFrame) -> DataFrame:
     return df.repartitionByRange("slug", "date").sortWithinPartitions("slug", "date")
 
 
-def ingest_current(spark: SparkSession, landing: str, out: Outputs) -> int:
+def _received(spark: SparkSession, landing: str, name: str, since: dt.date | None) -> DataFrame:
+    """Landed responses fetched on ``since`` or later, or all of them."""
+    rows = read_landed(spark, landing, name)
+    return rows if since is None else rows.filter(
+        F.col("fetched_at") >= F.lit(since).cast("timestamp_ntz"))
+
+
+def ingest_current(spark: SparkSession, landing: str, out: Outputs,
+                   since: dt.date | None = None) -> int:
     """Quarantine rejected current responses and write one snapshot per run day and city.
 
+    With ``since``, only run days from that date on are read and rewritten.
     Bodies are parsed once; the parsed rows (without bodies) are kept on the
     executors for the quarantine, the snapshots and the accepted count.  Returns
     the number of accepted payloads; the run fails only when none is.
     """
-    parsed = payloads.parse_current(read_landed(spark, landing, "current_payloads"))
+    parsed = payloads.parse_current(_received(spark, landing, "current_payloads", since))
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejected = payloads.rejects(parsed).withColumn("run_date", F.to_date("fetched_at"))
@@ -101,9 +113,14 @@ def ingest_current(spark: SparkSession, landing: str, out: Outputs) -> int:
     return accepted
 
 
-def ingest_archive(spark: SparkSession, landing: str, out: Outputs) -> None:
-    """Quarantine rejected archive responses and write each city's latest days per slug."""
-    parsed = payloads.parse_archive(read_landed(spark, landing, "archive_payloads"))
+def ingest_archive(spark: SparkSession, landing: str, out: Outputs,
+                   since: dt.date | None = None) -> None:
+    """Quarantine rejected archive responses and write each city's latest days per slug.
+
+    With ``since``, only responses fetched from that date on are read, and cities without an
+    accepted one keep their days.
+    """
+    parsed = payloads.parse_archive(_received(spark, landing, "archive_payloads", since))
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejected = payloads.rejects(parsed).withColumn("run_date", F.to_date("fetched_at"))
@@ -114,10 +131,6 @@ def ingest_archive(spark: SparkSession, landing: str, out: Outputs) -> None:
         parsed.unpersist()
 
 
-def published_history(store: TableStore) -> DataFrame:
-    return stored_history(store)
-
-
 def publish_daily_tables(spark: SparkSession, landing: str, out: Outputs,
                          archive_lines: DataFrame | None = None,
                          side_outputs: bool = True) -> TableStore:
@@ -140,9 +153,7 @@ def publish_daily_tables(spark: SparkSession, landing: str, out: Outputs,
     store.publish(CURRENT_GROUP, {"current_global": current_global})
 
     apply_lines(store, archive_lines)
-    store.publish(HISTORY_GROUP,
-                  {"historical_global": published_history(store).orderBy("ville", "date")})
-    hist = store.read(HISTORY_GROUP, "historical_global")
+    hist = stored_history(store)
     cur = store.read(CURRENT_GROUP, "current_global")
 
     if side_outputs:
@@ -156,8 +167,9 @@ def publish_daily_tables(spark: SparkSession, landing: str, out: Outputs,
 
 def publish_star(spark: SparkSession, store: TableStore, cur: DataFrame, hist: DataFrame,
                  cities: DataFrame) -> None:
-    """Build and publish the fact (one folder per year) and its three dimensions together."""
-    daily = conform.unify_sources(cur, hist)
+    """Build and publish the fact (one folder per year) and its three dimensions together,
+    all from one stored copy of the unified daily rows."""
+    daily = stored(conform.unify_sources(cur, hist))
     ville = star.dim_ville(daily, cities)
     fact = (star.fact_weather(daily, ville).select(*FACT_COLUMNS)
             .withColumn(PARTITION, F.substring("date_id", 1, 4).cast("int")))
@@ -167,16 +179,18 @@ def publish_star(spark: SparkSession, store: TableStore, cur: DataFrame, hist: D
     }, partitions={"fact_weather": (PARTITION, None)})
 
 
-def daily_refresh(spark: SparkSession, landing: str, outputs_root: str | None = None) -> DataFrame:
+def daily_refresh(spark: SparkSession, landing: str, outputs_root: str | None = None,
+                  since: dt.date | None = None) -> DataFrame:
     """Run the whole daily job over the landed tables in ``landing``.
 
+    ``since`` is the first day whose responses are new; earlier snapshots stay as written.
     Outputs go under ``outputs_root`` (default: a folder in the shared checkpoint
     folder).  Returns the validation report of the published tables and raises if
     one is missing or empty.
     """
     out = Outputs(outputs_root or f"{shared_dir(spark)}/meteoscope")
-    ingest_current(spark, landing, out)
-    ingest_archive(spark, landing, out)
+    ingest_current(spark, landing, out, since)
+    ingest_archive(spark, landing, out, since)
     store = publish_daily_tables(spark, landing, out)
     return validate(spark, store, raise_on_failure=True)
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from meteoscope.operators import reports as ops
 from meteoscope.operators import star
 from meteoscope.operators.history import city_history_stats
-from meteoscope.plans.inputs import cities, city_days, daily_rows, history_table
+from meteoscope.plans.inputs import cities, city_days, history_table
+from meteoscope.scratch import stored
 
 
 def city_stability_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -89,9 +90,8 @@ def rainy_days(spark: SparkSession, root: str, threshold: float = 0.0) -> DataFr
 
 
 def city_metric_map(spark: SparkSession, root: str, metric: str = "temperature") -> DataFrame:
-    daily = daily_rows(spark, root)
-    geo = cities(spark, root)
-    return ops.city_metric_map(star.fact_city_days(daily, geo), star.dim_ville(daily, geo), metric)
+    means = stored(ops.metric_means(city_days(spark, root), metric))
+    return ops.city_metric_map(means, star.dim_ville(means, cities(spark, root)))
 
 
 def interannual_stability(spark: SparkSession, root: str) -> DataFrame:
@@ -118,9 +118,10 @@ def slice_fact(spark: SparkSession, root: str, villes: Sequence[str] | None = No
 
 def city_climate_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """One comparison row per city: four rankings, rainy days and the stability index."""
-    daily = daily_rows(spark, root)
-    geo = cities(spark, root)
-    return ops.scorecard(star.fact_city_days(daily, geo), star.dim_ville(daily, geo),
+    days = stored(city_days(spark, root).select(
+        "ville", "annee", "temperature", "amplitude", "precipitation"))
+    figures = stored(ops.city_figures(days))
+    return ops.scorecard(figures, star.dim_ville(figures, cities(spark, root)),
                          city_history_stats(history_table(spark, root)))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meteoscope.operators import conform, star
 from meteoscope.plans.inputs import cities, city_days, current_table, daily_rows, history_table
 from meteoscope.schemas import FACT_COLUMNS
+from meteoscope.scratch import stored
 
 
 def conform_current(spark: SparkSession, root: str) -> DataFrame:
@@ -40,8 +41,8 @@ def dim_climat(spark: SparkSession, root: str) -> DataFrame:
 
 
 def star_schema(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The fact and its three dimensions, sharing one unified-rows plan."""
-    daily = daily_rows(spark, root)
+    """The fact and its three dimensions, from one stored copy of the unified rows."""
+    daily = stored(daily_rows(spark, root))
     ville = star.dim_ville(daily, cities(spark, root))
     return {
         "fact_weather": star.fact_weather(daily, ville).select(*FACT_COLUMNS),

@@ -10,7 +10,7 @@ from meteoscope.plans.store import TableStore
 from meteoscope.schemas import ARCHIVE_ROWS
 from meteoscope.streaming.common import file_stream, run_until_caught_up, upsert_keyed
 
-GROUP, TABLE = "history", "history_stored"
+GROUP, TABLE = "history", "historical_global"
 
 
 def apply_lines(store: TableStore, lines: DataFrame) -> None:

@@ -72,6 +72,8 @@ def test_incremental_star_refresh_equals_full_rebuild(spark, data_dir, scratch_d
     full = star.star_schema(spark, root)
     for name in ("fact_weather", "dim_ville", "dim_temps"):
         assert diff_frames(store.read("star", name), full[name]) is None, name
+    assert diff_frames(history_stream.stored_history(store),
+                       inputs.history_table(spark, root)) is None
 
 
 def test_daily_refresh_writes_every_output(spark, data_dir, scratch_dir):
@@ -88,6 +90,33 @@ def test_daily_refresh_writes_every_output(spark, data_dir, scratch_dir):
     assert spark.read.parquet(out.snapshot_files).count() > 0
 
 
+def test_a_run_rewrites_only_the_days_it_received(spark, data_dir, scratch_dir):
+    root, out = f"{scratch_dir}/landing", jobs.Outputs(scratch_dir)
+    (read_landed(spark, f"{data_dir}/odd", "current_payloads")
+     .filter("fetched_at between '2026-03-01' and '2026-03-04'").coalesce(1)
+     .write.parquet(f"{root}/current_payloads.parquet"))
+
+    def files():
+        return {os.path.join(folder, name) for folder, _, names in os.walk(out.current_snapshots)
+                for name in names if name.endswith(".parquet")}
+
+    jobs.ingest_current(spark, root, out)
+    before, rows = files(), spark.read.parquet(out.current_snapshots).count()
+    last = spark.read.parquet(out.current_snapshots).agg(F.max("date_donnees")).first()[0]
+    jobs.ingest_current(spark, root, out, since=last)
+    gone = before - files()
+    assert gone and all(f"date_donnees={last}" in path for path in gone)
+    assert spark.read.parquet(out.current_snapshots).count() == rows
+
+
+def test_an_empty_archive_fails_the_run_and_names_its_tables(spark, data_dir, scratch_dir):
+    root = f"{data_dir}/sf0.001"
+    none = history.delivered_lines(read_landed(spark, root, "archive_rows")).limit(0)
+    store = jobs.publish_daily_tables(spark, root, jobs.Outputs(scratch_dir), archive_lines=none)
+    with pytest.raises(ValueError, match="empty: historical_global$"):
+        jobs.validate(spark, store)
+
+
 def test_overlapping_publishes_lose_nothing(spark, scratch_dir, monkeypatch):
     slow, fast = TableStore(spark, scratch_dir), TableStore(spark, scratch_dir)
     slow.publish("g", {"a": spark.range(1), "b": spark.range(1)})
