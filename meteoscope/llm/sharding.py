@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate, pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,11 @@ from meteoscope.llm.tables import stored
 
 KEY_BITS = 63
 ROW_BITS = 23
+# How far the parts of a shard, each sorted by one task, may miss equal sizes.
+PART_TOLERANCE = 0.5
 STEP_BITS = 10
+# The counts that one round brings to the driver stay below two to this power.
+ROUND_BITS = 20
 
 
 def group_key(group: Column | str, row: Column | str) -> Column:
@@ -27,14 +33,17 @@ def find_splitters(keyed: DataFrame, shards: int, tolerance: float,
     target to the interval that holds it, until a boundary lies within ``tolerance`` (as a
     share of a shard) of its target or intervals are single keys.  Candidates come every
     power of two, so groups of equal hashes come whole at first, and one is cut only where
-    keeping it whole would miss ``group_tolerance``.  A round brings at most ``shards`` x 1024 counts to the driver.
+    keeping it whole would miss ``group_tolerance``.  With many shards a round narrows less, so
+    that it never brings over a million counts to the driver.
     """
     total = keyed.agg(F.sum("size").alias("n")).first()["n"] or 0
     targets = {i: total * i / shards for i in range(1, shards)}
     # Per target: the interval's prefix at the present number of bits, and the bytes below it.
     inside, found, bits = dict.fromkeys(targets, (0, 0)), {}, 0
     while inside:
-        step = min(STEP_BITS, KEY_BITS - bits)
+        level = KEY_BITS - ROW_BITS if bits < KEY_BITS - ROW_BITS else KEY_BITS
+        step = min(STEP_BITS, level - bits,
+                   max(1, ROUND_BITS - len(set(inside.values())).bit_length()))
         prefix = F.shiftrightunsigned("key", KEY_BITS - bits)
         cell = F.shiftrightunsigned("key", KEY_BITS - bits - step)
         counted = keyed.where(prefix.isin([p for p, _ in set(inside.values())]))
@@ -62,6 +71,11 @@ def find_splitters(keyed: DataFrame, shards: int, tolerance: float,
     return [found[i] for i in sorted(found)]
 
 
+def _at_or_below(splitters: Column) -> Column:
+    """How many of ``splitters`` the row's key has reached."""
+    return F.size(F.filter(splitters, lambda s: s <= F.col("key")))
+
+
 def shard_by_bytes(rows: DataFrame, shards: int = 16, *, size_col: str = "size",
                    group_col: str = "text", id_col: str = "doc_id",
                    tolerance: float = 0.01, group_tolerance: float = 0.05) -> DataFrame:
@@ -73,20 +87,28 @@ def shard_by_bytes(rows: DataFrame, shards: int = 16, *, size_col: str = "size",
     ids are ordinary values.  Repeated rows have equal keys and stay together.  An empty
     table gives an empty result.
 
-    The splitters come from a narrow table of keys and sizes; then one exchange sorts the
-    rows by key, and their places follow from the row counts of the sorted parts.
+    The splitters come from a narrow table of keys and sizes, as do those that cut the shards
+    into parts for single tasks.  One exchange then sends each row to its part, and the rows'
+    places follow from the row counts of the sorted parts.
     """
     size = F.coalesce(F.col(size_col), F.lit(0))
     keyed = rows.select(F.struct("*").alias("row"), size.alias("size"),
                         group_key(group_col, id_col).alias("key"))
-    splitters = find_splitters(stored(keyed.select("key", "size")), shards, tolerance,
-                               group_tolerance)
-    above = F.array(*[F.lit(s) for s in splitters]).cast("array<long>")
-    parts = max(shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    sizes = stored(keyed.select("key", "size"))
+    splitters = find_splitters(sizes, shards, tolerance, group_tolerance)
+    tasks = max(shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    cuts = find_splitters(sizes, tasks, PART_TOLERANCE, PART_TOLERANCE)
+    # A key's shard first, then its part among the cuts inside that shard.
+    edges = [0, *sorted(splitters), 1 << KEY_BITS]
+    inner = [sorted({c for c in cuts if low < c < high}) for low, high in pairwise(edges)]
+    first_part = list(accumulate((len(c) + 1 for c in inner), initial=0))
+    shard_cuts = F.array(*[F.array(*map(F.lit, c)).cast("array<long>") for c in inner])
     placed = stored(
-        keyed.select("row", "key",
-                     F.size(F.filter(above, lambda s: s <= F.col("key"))).alias("shard"))
-        .repartitionByRange(parts, "key").sortWithinPartitions("key")
+        keyed.withColumn("shard", _at_or_below(F.array(*map(F.lit, splitters)).cast("array<long>")))
+        .withColumn("part", F.get(F.array(*map(F.lit, first_part)), F.col("shard"))
+                    + _at_or_below(F.get(shard_cuts, F.col("shard"))))
+        .repartitionById(first_part[-1], F.col("part").cast("int"))
+        .sortWithinPartitions("key").select("row", "key", "shard")
         .withColumn("place", F.monotonically_increasing_id()))
     # The id holds the part's number above bit 33 and the row's place in the part below.
     part, place = F.shiftright("place", 33), F.col("place").bitwiseAND((1 << 33) - 1)
