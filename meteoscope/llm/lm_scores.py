@@ -124,6 +124,26 @@ def _totals(rows: pd.DataFrame) -> pd.DataFrame:
                          "totals": [packed(t) for t in split]})
 
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it; the first one does."""
+    changed = np.ones(len(values), bool)
+    changed[1:] = values[1:] != values[:-1]
+    return changed
+
+
+def _runs(keys: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Equal keys of one document, from rows in document order.
+
+    Returns the rows' order by key, then for each run its key, whether that key is new, and the
+    run's length.  The sort is stable, so a key's documents stay together.
+    """
+    by_key = np.argsort(keys, kind="stable")
+    keys, doc = keys[by_key], doc[by_key]
+    new = _changes(keys)
+    starts = np.flatnonzero(new | _changes(doc))
+    return by_key, keys[starts], new[starts], np.diff(starts, append=len(keys))
+
+
 def _scored(order: int, n_words: int):
     """A batch and the counts of its n-grams -> (id, n_words, score) of its documents."""
 
@@ -133,14 +153,17 @@ def _scored(order: int, n_words: int):
         doc = np.repeat(np.arange(len(sizes)), sizes)
         total = np.concatenate([np.empty(0, np.int64), *(
             unpacked(t, np.int64) for t in totals.sort_values("part")["totals"])])
-        known = np.unique(np.concatenate(keys))
-        others = []
+        runs = []
         while keys:
+            runs.append(_runs(keys.pop(0), doc))
+        known = np.unique(np.concatenate([key[new] for _, key, new, _ in runs]))
+        others = []
+        for by_key, key, new, own in runs:
+            place = np.searchsorted(known, key[new])[np.cumsum(new) - 1]
             # A document's own counts are taken off, so that no text vouches for itself.
-            each, place = np.unique(keys.pop(0), return_inverse=True)
-            place = np.searchsorted(known, each)[place]
-            _, own, n = np.unique(place * len(sizes) + doc, return_inverse=True, return_counts=True)
-            others.append(total[place] - n[own])
+            left = np.empty(len(doc), np.int64)
+            left[by_key] = np.repeat(total[place] - own, own)
+            others.append(left)
         alone = np.maximum(others[0], 0.5) / np.maximum(n_words - sizes, 1)[doc]
         logs = np.log(alone) + (order - 1) * math.log(BACKOFF)
         for k in range(1, order):
