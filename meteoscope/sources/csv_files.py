@@ -170,7 +170,10 @@ def history_status() -> Column:
 
 
 def skipped_files(files: DataFrame, status: Column) -> DataFrame:
-    """Path and status of the parsed files that a scan leaves out."""
+    """Path and status of the parsed files that a scan leaves out.
+
+    Files of no bytes are missing here, since Spark's readers don't list them.
+    """
     return files.select("file_path", status.alias("status")).where("status != 'read'")
 
 

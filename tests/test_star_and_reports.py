@@ -126,3 +126,12 @@ def test_known_city_numbering(spark):
     daily = conform.unify_sources(_cur(spark, []), hist)
     got = [r.ville for r in star.dim_ville(daily, cities(spark, [])).orderBy("ville_id").collect()]
     assert got == ["Antananarivo", "Moscow", "New York", "Paris", "Sydney", "São Paulo", "Tokyo"]
+
+
+def test_year_by_city_matrix_has_a_column_for_each_chosen_city(spark):
+    days = [("Aix", 2023, 10.0), ("Aix", 2023, 13.0), ("Aix", 2024, None), ("São Ém", 2024, -2.5),
+            ("Left out", 2022, 30.0)]
+    fd = spark.createDataFrame(days, "ville string, annee int, temperature double")
+    got = reports.pivot_year_city(fd, ["São Ém", "Aix", "No data"])
+    assert got.columns == ["annee", "São Ém", "Aix", "No data"]
+    assert sorted(map(tuple, got.collect())) == [(2023, None, 11.5, None), (2024, -2.5, None, None)]
