@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from meteoscope.llm.near_dedup import spanning_links
 from meteoscope.llm.tables import digest, stored
 from meteoscope.operators.components import connected_components
-from meteoscope.operators.numbering import number_rows
 
 AXES = 4
 AXES_SAMPLE = 5_000
 BLOCK = 2_048
-FAN = 8
+# Pairs of blocks handed to Python at a time; each holds a few MB.
+PAIRS = 8
 
 
 def principal_axes(vectors: DataFrame, axes: int) -> dict[int, np.ndarray]:
@@ -58,14 +58,18 @@ def grid_cells(axes: dict[int, np.ndarray], epsilon: float):
 
 
 def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows in order -> blocks of up to ``BLOCK`` vectors of one length, with their boxes."""
+    """Rows in order -> blocks of up to ``BLOCK`` vectors of one length, with their boxes.
+
+    A block keeps the precision that the vectors have, single or double.
+    """
 
     def block(rows: pd.DataFrame) -> pd.DataFrame:
         at = np.stack(rows["at"].to_list())
         return pd.DataFrame({
-            "part": [rows["part"].iat[0]], "ids": [rows["id"].to_numpy()],
+            "ids": [rows["id"].to_numpy()],
             "copies": [rows["copies"].to_numpy()],
-            "data": [np.stack(rows["vector"].to_list()).astype("<f8").tobytes()],
+            "width": [len(rows["vector"].iat[0])],
+            "data": [np.stack(rows["vector"].to_list()).tobytes()],
             "low": [at.min(axis=0)], "high": [at.max(axis=0)]})
 
     rest = None
@@ -82,29 +86,18 @@ def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield block(rest)
 
 
-def near_intervals(blocks: DataFrame, epsilon: float, count: int) -> DataFrame:
-    """Pairs (a, b) of block numbers, a <= b, whose boxes come within ``epsilon``.
+def near_blocks(blocks: DataFrame, epsilon: float) -> DataFrame:
+    """Each pair of blocks, itself included, whose boxes come within ``epsilon``, once.
 
-    Starts with the whole sequence against itself and splits both sides into ``FAN`` parts
-    until parts are single blocks, leaving out pairs that are too far apart each time.
+    Columns end in _x or _y for the side.  Each task reads a part of the stored blocks for
+    either side, so no block is shuffled or copied to disk for the pairs it is in.
     """
-    box = [c for i in range(AXES) for c in (
-        F.min(F.col("low")[i]).alias(f"low{i}"), F.max(F.col("high")[i]).alias(f"high{i}"))]
-    height = max(1, math.ceil(math.log(max(count, 2), FAN)))
-    pairs = blocks.sparkSession.createDataFrame([(0, 0)], "a long, b long")
-    for level in range(height - 1, -1, -1):
-        number = F.floor(F.col("number") / FAN ** level).cast("long")
-        nodes = stored(blocks.groupBy(number.alias("node")).agg(*box))
-        x, y = nodes.alias("x"), nodes.alias("y")
-        gap = sum(F.pow(F.greatest(F.lit(0.0), F.col(f"x.low{i}") - F.col(f"y.high{i}"),
-                                   F.col(f"y.low{i}") - F.col(f"x.high{i}")), 2)
-                  for i in range(AXES))
-        pairs = stored(
-            pairs.join(x, F.floor(F.col("x.node") / FAN) == F.col("a"))
-            .join(y, F.floor(F.col("y.node") / FAN) == F.col("b"))
-            .where((F.col("x.node") <= F.col("y.node")) & (gap <= epsilon ** 2 + 1e-9))
-            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
-    return pairs
+    x, y = (blocks.select(*[F.col(c).alias(f"{c}_{side}") for c in blocks.columns])
+            for side in "xy")
+    gap = sum(F.pow(F.greatest(F.lit(0.0), F.col("low_x")[i] - F.col("high_y")[i],
+                               F.col("low_y")[i] - F.col("high_x")[i]), 2) for i in range(AXES))
+    near = (F.col("number_x") <= F.col("number_y")) & (gap <= epsilon ** 2 + 1e-9)
+    return x.join(y.hint("shuffle_replicate_nl"), near).drop("low_x", "high_x", "low_y", "high_y")
 
 
 def compare_blocks(cosine: float):
@@ -116,13 +109,14 @@ def compare_blocks(cosine: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for r in batch.itertuples(index=False):
-                x, y = (np.frombuffer(d, "<f8").reshape(len(ids), -1)
-                        for d, ids in ((r.data_x, r.ids_x), (r.data_y, r.ids_y)))
-                if x.shape[1] != y.shape[1]:
+                if r.width_x != r.width_y:
                     continue
+                x, y = (np.frombuffer(d, f"f{len(d) // (len(ids) * r.width_x)}")
+                        .reshape(len(ids), -1).astype(float)
+                        for d, ids in ((r.data_x, r.ids_x), (r.data_y, r.ids_y)))
                 x, y = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (x, y))
                 near = x @ y.T >= cosine
-                same = r.x == r.y
+                same = r.number_x == r.number_y
                 if same:
                     np.fill_diagonal(near, False)
                 if not near.any():
@@ -151,13 +145,16 @@ def near_vectors(vectors: DataFrame, *, id_col: str = "vec_id", vector_col: str
     Equal vectors are joined as one with a count.  Every pair of blocks that the grid does
     not rule out is compared in full.
     """
-    value = F.col(vector_col).cast("array<double>")
+    single = dict(vectors.dtypes)[vector_col] == "array<float>"
+    vector = F.col(vector_col) if single else F.col(vector_col).cast("array<double>")
+    value = vector.cast("array<double>")
     bad = F.exists(value, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
     some = F.exists(value, lambda v: v != 0)
-    rows = stored(vectors.select(
-        F.col(id_col).cast("long").alias("id"), value.alias("vector"),
-        F.coalesce(~bad & some, F.lit(False)).alias("fit")).withColumn("key", digest("vector")))
-    firsts = stored(rows.where("fit").groupBy("key").agg(
+    found = vectors.select(
+        F.col(id_col).cast("long").alias("id"), vector.alias("vector"), digest(value).alias("key"),
+        F.coalesce(~bad & some, F.lit(False)).alias("fit"))
+    rows = stored(found.drop("vector"))
+    firsts = stored(found.where("fit").groupBy("key").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")))
     epsilon = math.sqrt(max(0.0, 2 - 2 * cosine))
     count = firsts.count()
@@ -167,23 +164,16 @@ def near_vectors(vectors: DataFrame, *, id_col: str = "vec_id", vector_col: str
         firsts.withColumn("g", cells("vector")).select("id", "copies", "vector", "g.*")
         .repartitionByRange(parts, F.size("vector"), "cell", "id")
         .sortWithinPartitions(F.size("vector"), "cell", "id")
-        .withColumn("part", F.spark_partition_id())
-        .mapInPandas(pack, "part int, ids array<long>, copies array<long>, data binary, "
-                           "low array<double>, high array<double>"))
-    # Numbers follow the sequence: parts in order, blocks of a part by their first cell.
-    numbered = stored(number_rows(blocks, [F.col("part"), F.col("ids")[0]], "number")
-                      .withColumn("number", F.col("number").cast("long") - 1))
-    pairs = near_intervals(numbered, epsilon, numbered.count())
-    side = {s: numbered.select(F.col("number").alias(s), *[
-        F.col(c).alias(f"{c}_{s}") for c in ("ids", "copies", "data")]) for s in "xy"}
-    met = (pairs.withColumnsRenamed({"a": "x", "b": "y"}).join(side["x"], "x").join(side["y"], "y")
-           .repartition("x", "y").mapInPandas(compare_blocks(cosine), "a long, b long, n long"))
-    met = stored(met)
+        .mapInPandas(pack, "ids array<long>, copies array<long>, width int, data binary, "
+                           "low array<double>, high array<double>")
+        .withColumn("number", F.monotonically_increasing_id()))
+    met = near_blocks(blocks, epsilon).mapInPandas(compare_blocks(cosine), "a long, b long, n long")
+    met = stored(met, PAIRS)
     degree = met.where("b is null").groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("n"))
-    found = connected_components(met.where("b is not null").select("a", "b"))
+    groups = connected_components(met.where("b is not null").select("a", "b"))
     named = stored(
         firsts.select("key", "copies", F.col("id").alias("first"))
-        .join(degree, "first", "left").join(found.withColumnRenamed("id", "first"), "first", "left")
+        .join(degree, "first", "left").join(groups.withColumnRenamed("id", "first"), "first", "left")
         .select("key", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                 F.coalesce("component", "first").alias("component_id")))
     out = rows.withColumn("key", F.when(F.col("fit"), F.col("key"))).join(named, "key", "left")

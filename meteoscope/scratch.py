@@ -12,18 +12,18 @@ ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 ROWS_PER_BATCH = 1000
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
     """``df`` written to a new folder under the shared folder and read back.
 
     It is computed once, later steps survive lost executors without repeating it, and
     Spark knows its true size when it plans joins.  The folder goes when the
-    application ends.  Python workers get ``ROWS_PER_BATCH`` rows at a time, because rows
+    application ends.  Python workers get ``rows_per_batch`` rows at a time, because rows
     may hold whole texts.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/scratch-{uuid.uuid4().hex}"
     rows = spark.conf.get(ARROW_ROWS)
-    spark.conf.set(ARROW_ROWS, str(min(int(rows), ROWS_PER_BATCH)))
+    spark.conf.set(ARROW_ROWS, str(min(int(rows), rows_per_batch)))
     try:
         df.write.parquet(path)
     finally:
