@@ -89,7 +89,8 @@ def _received(spark: SparkSession, landing: str, name: str, since: dt.date | Non
 
 def ingest_current(spark: SparkSession, landing: str, out: Outputs,
                    since: dt.date | None = None) -> int:
-    """Quarantine rejected current responses and write one snapshot per run day and city.
+    """Quarantine rejected current responses and write the snapshots, one row per run day and
+    city, in a folder for each run day, sorted by city.
 
     With ``since``, only run days from that date on are read and rewritten.
     Bodies are parsed once; the parsed rows (without bodies) are kept on the
@@ -100,10 +101,11 @@ def ingest_current(spark: SparkSession, landing: str, out: Outputs,
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejected = payloads.rejects(parsed).withColumn("run_date", F.to_date("fetched_at"))
-        _overwrite_partitions(rejected, out.quarantine("current"), "run_date")
-        latest = payloads.latest_current(parsed)
-        _overwrite_partitions(latest.repartition("date_donnees", "ville"), out.current_snapshots,
-                              "date_donnees", "ville")
+        _overwrite_partitions(rejected.repartition("run_date"), out.quarantine("current"),
+                              "run_date")
+        latest = payloads.latest_current(parsed).repartition("date_donnees")
+        _overwrite_partitions(latest.sortWithinPartitions("date_donnees", "ville"),
+                              out.current_snapshots, "date_donnees")
         accepted = (parsed.select("payload_id", "reason").dropDuplicates(["payload_id"])
                     .filter(F.col("reason").isNull()).count())
     finally:
@@ -124,7 +126,8 @@ def ingest_archive(spark: SparkSession, landing: str, out: Outputs,
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejected = payloads.rejects(parsed).withColumn("run_date", F.to_date("fetched_at"))
-        _overwrite_partitions(rejected, out.quarantine("archive"), "run_date")
+        _overwrite_partitions(rejected.repartition("run_date"), out.quarantine("archive"),
+                              "run_date")
         days = payloads.latest_archive(parsed).withColumn("slug", city_slug("ville"))
         _overwrite_partitions(_by_slug_and_date(days), out.archive_days, "slug")
     finally:

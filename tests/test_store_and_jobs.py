@@ -1,3 +1,5 @@
+import datetime as dt
+import json
 import os
 
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from meteoscope.operators import history
 from meteoscope.plans import current, incremental, inputs, jobs, star
 from meteoscope.plans.store import PublishConflict, TableStore
+from meteoscope.schemas import CURRENT_PAYLOADS
 from meteoscope.sources.landing import read_landed
 from meteoscope.streaming import history_stream
 
@@ -90,6 +93,24 @@ def test_daily_refresh_writes_every_output(spark, data_dir, scratch_dir):
     assert spark.read.parquet(out.snapshot_files).count() > 0
 
 
+def test_a_run_day_is_one_folder_however_many_cities_it_has(spark, scratch_dir):
+    root, out = f"{scratch_dir}/landing", jobs.Outputs(scratch_dir)
+    # Made-up API response for the test.
+    body = json.dumps({"dt": 1752823262, "main": {"temp": 22, "temp_min": 20, "temp_max": 24,
+                       "humidity": 50, "pressure": 1012}, "wind": {"speed": 3.1, "deg": 200},
+                       "clouds": {"all": 10}, "weather": [{"description": "brume"}],
+                       "sys": {"country": "FR"}, "timezone": 0})
+    rows = [(10 * d + c, f"City {c}", dt.datetime(2025, 7, d, 6), 200, body)
+            for d in (1, 2) for c in range(5)]
+    spark.createDataFrame(rows, CURRENT_PAYLOADS).write.parquet(f"{root}/current_payloads.parquet")
+    assert jobs.ingest_current(spark, root, out) == 10
+    files = [name for _, _, names in os.walk(out.current_snapshots) for name in names
+             if name.endswith(".parquet")]
+    assert len(files) == 2
+    got = spark.read.parquet(out.current_snapshots).select("ville", "date_donnees").distinct()
+    assert got.count() == 10
+
+
 def test_a_run_rewrites_only_the_days_it_received(spark, data_dir, scratch_dir):
     root, out = f"{scratch_dir}/landing", jobs.Outputs(scratch_dir)
     (read_landed(spark, f"{data_dir}/odd", "current_payloads")
