@@ -174,7 +174,9 @@ def skipped_files(files: DataFrame, status: Column) -> DataFrame:
 
     Files of no bytes are missing here, since Spark's readers don't list them.
     """
-    return files.select("file_path", status.alias("status")).where("status != 'read'")
+    # Judged inside the generator, as in _read_lines.
+    left_out = F.when(status != "read", F.array(status))
+    return files.select("file_path", F.explode(left_out).alias("status"))
 
 
 def _read_lines(files: DataFrame, status: Column) -> DataFrame:

@@ -70,3 +70,13 @@ def test_archive_folder_skips_unreadable_files_and_round_trips(spark, scratch_di
         "ville string, date date, temp_max double, temp_min double, precipitation double, "
         "pluie double, neige double, date_import timestamp_ntz").csv(out)
     assert back.count() == 3
+
+
+def test_report_of_skipped_files_splits_each_file_once(spark, scratch_dir):
+    _write(scratch_dir, "r1/a_historical.csv", "ville,date\nParis,2024-01-01\nParis\n")
+    _write(scratch_dir, "r1/b_historical.csv", "ville,date\nParis,2024-01-01\n")
+    skipped = csv_files.skipped_files(csv_files.parsed_files(spark, scratch_dir),
+                                      csv_files.history_status())
+    assert [tuple(r) for r in skipped.collect()] == [("r1/a_historical.csv", "malformed")]
+    plan = skipped._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(value") == 1
