@@ -47,7 +47,7 @@ def upsert_history(lines: DataFrame, stored: DataFrame | None = None) -> DataFra
     rows = lines if stored is None else stored.select(*STORED_COLUMNS).unionByName(
         lines.select(*STORED_COLUMNS))
     rest = [c for c in STORED_COLUMNS if c not in KEY]
-    return latest_per_key(rows, KEY, HISTORY_ORDER, rest).select(*STORED_COLUMNS)
+    return latest_per_key(rows, KEY, HISTORY_ORDER, rest, deal_first=True).select(*STORED_COLUMNS)
 
 
 def history_view(stored: DataFrame) -> DataFrame:

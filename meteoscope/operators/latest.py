@@ -37,6 +37,7 @@ def latest_per_key(
     *,
     greatest: bool = True,
     where: Column | None = None,
+    deal_first: bool = False,
 ) -> DataFrame:
     """One row per distinct ``keys`` (NULL forming its own group): the row whose
     ``order`` tuple is greatest (or least with ``greatest=False``), kept whole.
@@ -46,12 +47,19 @@ def latest_per_key(
     are dropped.  The condition ranks rows inside the window and is filtered
     only above it, so an expensive expression it depends on (a parsed JSON body,
     say) is never copied into a filter pushed below the parse.
+
+    ``deal_first`` shuffles the rows by key before they are sorted.  It suits many small
+    rows: compressed files expand to many times their size, and a task that sorts a whole
+    piece of them needs memory in proportion, while a task that sorts its share of the keys
+    does not.
     Returns ``keys + columns``.
     """
     ordering = [c.desc_nulls_last() if greatest else c.asc_nulls_first()
                 for c in _as_columns(order)]
     if where is not None:
         ordering = [F.coalesce(where, F.lit(False)).desc()] + ordering
+    if deal_first:
+        df = df.repartition(*keys)
     ranked = df.withColumn(_RANK, F.row_number().over(Window.partitionBy(*keys)
                                                       .orderBy(*ordering)))
     out = ranked.filter(F.col(_RANK) == 1)

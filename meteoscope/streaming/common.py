@@ -56,7 +56,7 @@ def upsert_keyed(store: TableStore, group: str, name: str, rows: DataFrame,
         if stored is not None:
             base = stored.withColumn(PARTITION, partition).unionByName(rows)
         rest = [c for c in rows.columns if c not in keys and c != PARTITION]
-        merged = (latest_per_key(base, list(keys), list(order), rest)
+        merged = (latest_per_key(base, list(keys), list(order), rest, deal_first=True)
                   .withColumn(PARTITION, partition))
         store.publish(group, {name: merged, **(extra or {})},
                       partitions={name: (PARTITION, touched)}, sort_by={name: list(keys)},
