@@ -169,5 +169,6 @@ def archive_upsert(days: DataFrame) -> DataFrame:
     """One row per (ville, date) over expanded accepted responses: the element of the latest
     fetch, then greatest payload id, wins whole."""
     rest = ["temp_max", "temp_min", "precipitation", "pluie", "neige", "date_import", "payload_id"]
-    return (latest_per_key(days, ["ville", "date"], ["date_import", "payload_id"], rest)
+    return (latest_per_key(days, ["ville", "date"], ["date_import", "payload_id"], rest,
+                           deal_first=True)
             .select(*ARCHIVE_DAY_COLUMNS))
