@@ -106,28 +106,22 @@ def coverage(history: DataFrame) -> DataFrame:
 def delivery_summary(lines: DataFrame) -> DataFrame:
     """Per delivery: lines, distinct lines, cities, city-days and first-time city-days.
 
-    Built from small aggregates with fixed-width buffers: distinct lines per
-    delivery (copies of a line share its city and day, so those join the key),
-    then distinct keys per delivery, and each key's first delivery straight from
-    the lines, so every step combines map-side and none multiplies rows.
+    Lines are dealt out by city and day and sorted by delivery.  Copies of a line, and lines of
+    one delivery, are then adjacent, so each line tells by its predecessor what it adds.
     """
-    per_line = (lines.groupBy("batch_id", "file_name", "line_no", *KEY)
-                .agg(F.count(F.lit(1)).alias("_copies"),
-                     F.min("date_import").alias("_first"), F.max("date_import").alias("_last")))
-    per_key = (per_line.groupBy("batch_id", *KEY)
-               .agg(F.sum("_copies").alias("_lines"), F.count(F.lit(1)).alias("_distinct"),
-                    F.min("_first").alias("_first"), F.max("_last").alias("_last")))
-    first_batch = (lines.groupBy(*KEY).agg(F.min("batch_id").alias("batch_id"))
-                   .groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_keys")))
-    per_batch = (per_key.groupBy("batch_id")
-                 .agg(F.sum("_lines").alias("lines"), F.sum("_distinct").alias("distinct_lines"),
-                      F.count_distinct("ville").alias("villes"), F.count(F.lit(1)).alias("keys"),
-                      F.min("_first").alias("first_import"), F.max("_last").alias("last_import")))
-    return (per_batch.join(first_batch, "batch_id", "left")
-            .select("batch_id", F.col("lines").cast("bigint"),
-                    F.col("distinct_lines").cast("bigint"), "villes", "keys",
-                    F.coalesce("new_keys", F.lit(0)).cast("bigint").alias("new_keys"),
-                    "first_import", "last_import"))
+    w = Window.partitionBy(*KEY).orderBy(F.col("batch_id").asc_nulls_last(), "file_name", "line_no")
+    first = F.row_number().over(w) == 1
+    same_batch = ~first & F.col("batch_id").eqNullSafe(F.lag("batch_id").over(w))
+    copy = same_batch & reduce(and_, [F.col(c).eqNullSafe(F.lag(c).over(w))
+                                      for c in ("file_name", "line_no")])
+    marked = lines.select("batch_id", "ville", "date_import", first.alias("_first"),
+                          (~same_batch).alias("_key"), (~copy).alias("_line"))
+    return (marked.groupBy("batch_id")
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_if("_line").alias("distinct_lines"),
+                 F.count_distinct("ville").alias("villes"), F.count_if("_key").alias("keys"),
+                 F.count_if(F.col("_first") & F.col("batch_id").isNotNull()).alias("new_keys"),
+                 F.min("date_import").alias("first_import"),
+                 F.max("date_import").alias("last_import")))
 
 
 def approx_distinct_days(lines: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -16,6 +16,7 @@ from meteoscope.plans import current, history, reports
 from meteoscope.streaming import common
 
 QUERIES = [
+    history.delivery_summary,
     history.history_coverage,
 ]
 LINES = [("a_historical.csv", n, 1 + n % 2, "Paris", f"2024-0{1 + n}-01", 9.0 + n, 1.0, 0.0, 0.0, 0.0)
