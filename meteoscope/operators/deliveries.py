@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoscope.functions import day_of
+from meteoscope.operators.latest import latest_per_key
 
 # Sketch sizes: day counts within about 1 %, ranks within about 0.4 % of the values.
 DAY_SKETCH = 14
@@ -23,11 +24,13 @@ def delivery_summaries(lines: DataFrame) -> DataFrame:
     delivered and one of the maxima.
 
     ``lines`` are landed archive lines; a line that landed twice counts once.  A day that was
-    delivered again in another file counts again.
+    delivered again in another file counts again.  Lines are dealt out by city and month, so
+    that a task sorts the lines of its own groups only, and finds copies side by side.
     """
-    return (lines.select("file_name", "line_no", "batch_id", "ville", day_of("date").alias("jour"),
-                         "temp_max", F.trunc(F.col("date_import").cast("date"), "month").alias("mois"))
-            .distinct().groupBy("ville", "mois").agg(
+    dealt = (lines.select("file_name", "line_no", "batch_id", "ville", day_of("date").alias("jour"),
+                          "temp_max", F.trunc(F.col("date_import").cast("date"), "month").alias("mois"))
+             .repartition("ville", "mois"))
+    return (latest_per_key(dealt, dealt.columns, ["line_no"], []).groupBy("ville", "mois").agg(
         F.count("temp_max").alias("n"),
         F.hll_sketch_agg(F.date_diff("jour", F.lit("1970-01-01").cast("date")), F.lit(DAY_SKETCH))
         .alias("jours"),

@@ -65,6 +65,12 @@ def test_archive_lines_are_dealt_out_before_they_are_sorted(spark, landed, monke
     assert not heavy(query(spark, landed, **args), "archive_rows.parquet")
 
 
+def test_summaries_deal_out_lines_before_they_drop_copies(spark, landed):
+    from meteoscope.operators.deliveries import delivery_summaries
+    lines = spark.read.parquet(f"{landed}/archive_rows.parquet")
+    assert not heavy(delivery_summaries(lines), "archive_rows.parquet")
+
+
 def test_streamed_upserts_deal_out_rows_before_they_are_sorted(spark):
     class Store:
         """Keeps what it is told to publish."""
