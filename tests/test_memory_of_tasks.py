@@ -19,6 +19,7 @@ QUERIES = [
     history.delivery_summary,
     history.history_as_of_batch,
     history.merge_history_upsert,
+    history.export_history_by_city,
     history.history_coverage,
 ]
 LINES = [("a_historical.csv", n, 1 + n % 2, "Paris", f"2024-0{1 + n}-01", 9.0 + n, 1.0, 0.0, 0.0, 0.0)
