@@ -21,6 +21,7 @@ QUERIES = [
     history.merge_history_upsert,
     history.export_history_by_city,
     history.history_coverage,
+    current.city_monthly_normals,
     reports.city_metric_map,
 ]
 LINES = [("a_historical.csv", n, 1 + n % 2, "Paris", f"2024-0{1 + n}-01", 9.0 + n, 1.0, 0.0, 0.0, 0.0)
