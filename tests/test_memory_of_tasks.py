@@ -21,6 +21,7 @@ QUERIES = [
     history.merge_history_upsert,
     history.export_history_by_city,
     history.history_coverage,
+    history.climate_breaks,
     current.city_monthly_normals,
     reports.city_metric_map,
     reports.city_stability_stats,
