@@ -22,6 +22,7 @@ QUERIES = [
     history.export_history_by_city,
     history.history_coverage,
     history.climate_breaks,
+    current.current_anomaly,
     current.city_monthly_normals,
     reports.city_metric_map,
     reports.city_stability_stats,
