@@ -29,6 +29,7 @@ QUERIES = [
     reports.rank_by_amplitude,
     reports.rank_by_stability,
     reports.rank_by_trend,
+    reports.record_days,
 ]
 LINES = [("a_historical.csv", n, 1 + n % 2, "Paris", f"2024-0{1 + n}-01", 9.0 + n, 1.0, 0.0, 0.0, 0.0)
          for n in range(1, 7)]
