@@ -13,4 +13,5 @@ KEY = ["ville", "date_donnees"]
 def merge_snapshots(typed: DataFrame) -> DataFrame:
     """One row per (ville, date_donnees): the typed line with the greatest (file_path, line_no)."""
     rest = [f for f, _ in SNAPSHOT_FIELDS if f != "ville"]
-    return latest_per_key(typed, KEY, ["file_path", "line_no"], rest).select(*CURRENT_COLUMNS)
+    return latest_per_key(typed, KEY, ["file_path", "line_no"], rest,
+                          deal_first=True).select(*CURRENT_COLUMNS)

@@ -100,3 +100,10 @@ def test_streamed_upserts_deal_out_rows_before_they_are_sorted(spark):
     common.upsert_keyed(store, "g", "t", operators.delivered_lines(archive_rows(spark, LINES)),
                         operators.KEY, operators.HISTORY_ORDER, operators.F.year("date"))
     assert not store.heavy
+
+
+def test_snapshot_lines_are_dealt_out_before_they_are_sorted(spark, landed):
+    merged = current.merge_current_snapshots(spark, landed)
+    found = steps_after_scan(merged, "snapshot_rows.parquet")
+    assert found
+    assert not [step for steps in found for step in steps if re.search(r"Sort|Window", step)]
