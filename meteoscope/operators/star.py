@@ -11,6 +11,7 @@ from meteoscope.schemas import FACT_COLUMNS
 
 UNKNOWN_COUNTRY = "Inconnu"
 UNKNOWN_KEY = -1
+FACT_KEY = ["date_id", "ville_id"]
 
 # The five climate categories: id, type, temperature range label, description.
 CLIMATE_CATEGORIES = [

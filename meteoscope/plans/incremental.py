@@ -16,6 +16,7 @@ from meteoscope.functions import epoch_to_utc_date
 from meteoscope.operators import conform, history, star
 from meteoscope.plans.store import TableStore
 from meteoscope.schemas import FACT_COLUMNS
+from meteoscope.scratch import stored
 from meteoscope.streaming.common import PARTITION
 from meteoscope.streaming.history_stream import GROUP as HISTORY_GROUP
 from meteoscope.streaming.history_stream import TABLE as HISTORY_TABLE
@@ -40,8 +41,10 @@ def refresh_star(spark: SparkSession, store: TableStore, new_lines: DataFrame,
     published = store.manifest(STAR_GROUP)
     hist = history.history_view(store.read(HISTORY_GROUP, HISTORY_TABLE, partitions=years))
     cur = store.read(CURRENT_GROUP, "current_global")
-    daily = conform.unify_sources(
-        cur.filter(_year_filter(F.year(epoch_to_utc_date("timestamp_donnees")), years)), hist)
+    # Stored days are dealt out by key, so that no task sorts a whole piece of a compressed file.
+    daily = stored(conform.unify_sources(
+        cur.filter(_year_filter(F.year(epoch_to_utc_date("timestamp_donnees")), years)),
+        hist.repartition(*history.KEY)))
 
     old_dim = store.read(STAR_GROUP, "dim_ville", at=published)
     names = old_dim.select("ville").unionByName(
@@ -76,5 +79,5 @@ def refresh_star(spark: SparkSession, store: TableStore, new_lines: DataFrame,
     store.publish(STAR_GROUP, {"fact_weather": fact, "dim_ville": new_dim, "dim_temps": dates},
                   partitions={"fact_weather": (PARTITION, sorted(set(years) | set(moved_years),
                                                                  key=lambda y: (y is None, y)))},
-                  since=published)
+                  sort_by={"fact_weather": star.FACT_KEY}, since=published)
     new_dim.unpersist()

@@ -172,14 +172,15 @@ def publish_star(spark: SparkSession, store: TableStore, cur: DataFrame, hist: D
                  cities: DataFrame) -> None:
     """Build and publish the fact (one folder per year) and its three dimensions together,
     all from one stored copy of the unified daily rows."""
-    daily = stored(conform.unify_sources(cur, hist))
+    # Stored days are dealt out by key, so that no task sorts a whole piece of a compressed file.
+    daily = stored(conform.unify_sources(cur, hist.repartition(*history.KEY)))
     ville = star.dim_ville(daily, cities)
     fact = (star.fact_weather(daily, ville).select(*FACT_COLUMNS)
             .withColumn(PARTITION, F.substring("date_id", 1, 4).cast("int")))
     store.publish(STAR_GROUP, {
         "fact_weather": fact, "dim_ville": ville, "dim_temps": star.dim_temps(daily),
         "dim_climat": star.dim_climat(spark),
-    }, partitions={"fact_weather": (PARTITION, None)})
+    }, partitions={"fact_weather": (PARTITION, None)}, sort_by={"fact_weather": star.FACT_KEY})
 
 
 def daily_refresh(spark: SparkSession, landing: str, outputs_root: str | None = None,

@@ -12,7 +12,7 @@ from builders import archive_rows, cities, snapshot_line, snapshot_rows
 from meteoscope.operators import history as operators
 from meteoscope.operators import numbering
 from meteoscope.operators import reports as report_operators
-from meteoscope.plans import current, history, reports
+from meteoscope.plans import current, history, incremental, jobs, reports
 from meteoscope.streaming import common
 
 QUERIES = [
@@ -107,3 +107,39 @@ def test_snapshot_lines_are_dealt_out_before_they_are_sorted(spark, landed):
     found = steps_after_scan(merged, "snapshot_rows.parquet")
     assert found
     assert not [step for steps in found for step in steps if re.search(r"Sort|Window", step)]
+
+
+class Tables:
+    """Reads the tables given and keeps what it is told to publish."""
+
+    def __init__(self, **tables):
+        self.tables, self.sort_by = tables, {}
+
+    def manifest(self, group):
+        return None
+
+    def read(self, group, name, partitions=None, at=None):
+        return self.tables[name]
+
+    def publish(self, group, tables, partitions=None, sort_by=None, since=None):
+        if group == jobs.STAR_GROUP:
+            self.tables |= tables
+            self.sort_by = sort_by or {}
+
+
+def test_stored_days_are_dealt_out_before_the_fact_is_sorted(spark, landed, monkeypatch):
+    for module in (numbering, jobs, incremental):
+        monkeypatch.setattr(module, "stored", lambda df: df, raising=False)
+    lines = operators.delivered_lines(archive_rows(spark, LINES))
+    operators.upsert_history(lines).write.parquet(f"{landed}/days.parquet")
+    days = spark.read.parquet(f"{landed}/days.parquet")
+    readings, towns = current.merge_current_snapshots(spark, landed), cities(spark, [])
+    store = Tables(historical_global=days, current_global=readings)
+
+    jobs.publish_star(spark, store, readings, operators.history_view(days), towns)
+    assert not heavy(store.tables["fact_weather"], "days.parquet")
+    assert store.sort_by["fact_weather"]  # Sorted after a shuffle, not by the writer.
+
+    incremental.refresh_star(spark, store, lines, towns)
+    assert not heavy(store.tables["fact_weather"], "days.parquet")
+    assert store.sort_by["fact_weather"]
